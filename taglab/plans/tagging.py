@@ -108,7 +108,7 @@ def anchor_genre_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return anchor_labelled_rows(clean, read_anchors(spark, data_dir)).select("track_id", "genre", "score")
 
 
-_ANCHOR_ROWS_CTE = f"""{CLEAN_CTE},
+ANCHOR_ROWS_CTE = f"""{CLEAN_CTE},
 rows AS (SELECT row_number() OVER () AS rid, track_id,
          list_transform(artist_terms[1:{LEADING_TAGS}], lambda t: lower(trim(t))) AS tags FROM clean),
 row_tags AS (SELECT rid, unnest(tags) AS tag FROM rows),
@@ -117,7 +117,7 @@ scores AS (SELECT rid, a.genre, sum(a.weight) AS score FROM row_tags JOIN genre_
 best AS (SELECT rid, arg_min(genre, (-score, genre)) AS genre, max(score) AS score FROM scores GROUP BY rid)"""
 
 ANCHOR_GENRE_LABELS_SQL = f"""
-WITH {_ANCHOR_ROWS_CTE}
+WITH {ANCHOR_ROWS_CTE}
 SELECT r.track_id, b.genre, coalesce(b.score, 0.0) AS score FROM rows r LEFT JOIN best b USING (rid)
 """
 
@@ -182,7 +182,7 @@ def topic_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOPIC_WORD_COUNTS_SQL = f"""
-WITH {_ANCHOR_ROWS_CTE},
+WITH {ANCHOR_ROWS_CTE},
 words AS (SELECT b.genre, unnest(string_split_regex(tag, '\\s+')) AS word
           FROM row_tags JOIN best b USING (rid)),
 counts AS (SELECT genre, word, count(*) AS n FROM words WHERE word <> '' GROUP BY genre, word),
