@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from taglab.operators import clean as C
 from taglab.operators import merge as MG
 from taglab.operators import topics as TP
-from taglab.plans.tagging import read_anchors, tag_documents
+from taglab.plans.tagging import read_anchors
 from taglab.plans.topics import LabelPaths, run_labelling
 from taglab.schema import TRACK_COLUMNS, prepared_columns
 from taglab.session import materialize, run_folder
-from taglab.sources import read_table, read_tracks, table_path, write_table
+from taglab.sources import read_tracks, table_path, write_table
 from taglab.sources import song_files as SF
 
 
@@ -188,5 +188,3 @@ def label_new_tracks_with_saved_topics(spark: SparkSession, data_dir: str) -> Da
     write_table(out, f"{root}/new_labels")
     return spark.read.parquet(f"{root}/new_labels")
 
-
-__all__ = ["read_table", "tag_documents"]
