@@ -57,6 +57,29 @@ def empty_array_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return _long_rows(wide, cols, {"n_missing": "bigint", "n_rows": "bigint"})
 
 
+def track_profile(df: DataFrame, scalars: Sequence[str], arrays: Sequence[str], sentinel: str, bound: float = 0) -> dict[str, DataFrame]:
+    """Missing values, empty arrays and sentinel values in one scan of ``df``.
+
+    Returns three small tables: ``missing`` and ``empty`` as
+    (column, n_missing, n_rows) and ``sentinel`` as (n_rows, n_missing_<col>).
+    The single aggregate row is brought to the driver and the tables are
+    built from it, so the input is read once.
+    """
+    aggs = [F.count(F.lit(1)).alias("n_rows")]
+    aggs += [F.count_if(is_missing(c, _dtype(df, c))).alias(f"m__{c}") for c in scalars]
+    aggs += [F.count_if(F.coalesce(F.size(F.col(c)) > 0, F.lit(False))).alias(f"p__{c}") for c in arrays]
+    aggs.append(F.count_if(~F.coalesce(F.col(sentinel) > F.lit(bound), F.lit(False))).alias("s"))
+    row = df.agg(*aggs).first()
+    spark = df.sparkSession
+    n = row["n_rows"]
+    schema = "column string, n_missing bigint, n_rows bigint"
+    return {
+        "missing": spark.createDataFrame([(c, row[f"m__{c}"], n) for c in scalars], schema),
+        "empty": spark.createDataFrame([(c, n - row[f"p__{c}"], n) for c in arrays], schema),
+        "sentinel": spark.createDataFrame([(n, row["s"])], f"n_rows bigint, n_missing_{sentinel} bigint"),
+    }
+
+
 def sentinel_profile(df: DataFrame, col: str, bound: float = 0) -> DataFrame:
     """(n_rows, n_missing_<col>): rows whose value is NULL or not above ``bound``."""
     return df.agg(
