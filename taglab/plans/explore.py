@@ -44,7 +44,8 @@ def _correlations_sql() -> str:
                 f"nullif(stddev_samp({a}) FILTER (WHERE {ok}) * stddev_samp({b}) FILTER (WHERE {ok}), 0)"
             )
             parts.append(
-                f"SELECT '{cols[j]}' AS col_a, '{cols[i]}' AS col_b, greatest(-1.0, least(1.0, {r})) AS r FROM prepared"
+                f"SELECT '{cols[j]}' AS col_a, '{cols[i]}' AS col_b, "
+                f"CASE WHEN ({r}) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, {r})) END AS r FROM prepared"
             )
     return f"WITH {PREPARED_CTE} " + " UNION ALL ".join(parts)
 
