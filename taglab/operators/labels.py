@@ -16,6 +16,11 @@ from taglab.session import broadcast_if_small
 
 ANCHOR_ROW_LIMIT = 100_000
 
+# Distinct tag lists joined back to rows by broadcast up to this many; a
+# hot list (a compilation artist's) then costs no shuffle.  Beyond it the
+# join is a shuffle join and adaptive execution splits skewed partitions.
+TAG_LIST_LIMIT = 500_000
+
 
 def normalized_tags(artist_terms: Column | str = "artist_terms", n: int = 5) -> Column:
     """First ``n`` tags, each trimmed and lower-cased."""
@@ -56,7 +61,7 @@ def anchor_labels(rows: DataFrame, anchors: DataFrame, tags_col: str = "tags") -
     """
     lists = rows.select(tags_col).distinct()
     best = _best(anchor_scores(lists, anchors, tags_col), [tags_col], "genre", "score")
-    out = rows.join(best, tags_col, "left")
+    out = rows.join(broadcast_if_small(best, TAG_LIST_LIMIT), tags_col, "left")
     return out.withColumn("score", F.coalesce(F.col("score"), F.lit(0.0)))
 
 

@@ -180,8 +180,9 @@ def approx_quantiles(
 def approx_distinct_counts(df: DataFrame, cols: Sequence[str], array_col: str | None = None, array_name: str = "tag", rsd: float = 0.01) -> DataFrame:
     """(column, approx_distinct): HyperLogLog++ distinct counts of non-NULL values.
 
-    ``array_col``'s elements are counted as one more entry named ``array_name``;
-    they are exploded in the same pass and counted with the same sketch.
+    ``array_col``'s elements are counted as one more entry named
+    ``array_name`` (a second pass that explodes the arrays).  ``rsd`` is the
+    sketch's relative standard deviation.
     """
     aggs = [F.approx_count_distinct(c, rsd).alias(f"approx_distinct__{c}") for c in cols]
     out = _long_rows(df.agg(*aggs), list(cols), {"approx_distinct": "double"})

@@ -13,7 +13,8 @@ from taglab.operators import topics as TP
 from taglab.plans.tagging import read_anchors
 from taglab.plans.topics import LabelPaths, run_labelling
 from taglab.schema import TRACK_COLUMNS, prepared_columns
-from taglab.session import materialize, run_folder
+from taglab.operators.labels import TAG_LIST_LIMIT
+from taglab.session import broadcast_if_small, materialize, run_folder
 from taglab.sources import read_tracks, table_path, write_table
 from taglab.sources import song_files as SF
 
@@ -174,7 +175,7 @@ def label_with_saved_topics(spark: SparkSession, paths: LabelPaths, rows: DataFr
     corpus = TP.build_corpus(docs.select("tokens"), vocab, idf)
     names = spark.read.parquet(paths.topic_names)
     labels = TP.label_documents(TP.infer_mixtures(model, corpus), names).select("tokens", "topic", "genre")
-    return docs.join(labels, "tokens", "left")
+    return docs.join(broadcast_if_small(labels, TAG_LIST_LIMIT), "tokens", "left")
 
 
 def label_new_tracks_with_saved_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from taglab.operators import clean as C
 from taglab.operators import explore as X
+from taglab.operators.joins import join_tables
 from taglab.plans import external, tagging
 from taglab.plans.sql import PREPARED_CTE
 from taglab.schema import EXPLORE_COLUMNS, NUMERIC_FEATURES
@@ -156,6 +157,11 @@ def run_exploration(spark: SparkSession, data_dir: str, out_root: str) -> DataFr
         "genre_distributions": external.distribution_by(
             dated.join(single, "track_id", "inner"), "genre", external.DISTRIBUTION_METRICS
         ),
+        "anchor_genre_distributions": external.distribution_by(
+            join_tables(labelled.select("track_id", "genre").where(F.col("genre").isNotNull()), dated, ["track_id"]),
+            "genre",
+            external.DISTRIBUTION_METRICS,
+        ),
         "genre_word_counts": tagging.genre_word_counts(labelled),
         "anchor_genre_counts": labelled.groupBy("genre").agg(F.count(F.lit(1)).alias("n")),
     }

@@ -20,7 +20,7 @@ from taglab.operators import topics as TP
 from taglab.plans.external import read_labels
 from taglab.plans.tagging import read_anchors, tag_documents
 from taglab.schema import prepared_columns
-from taglab.session import run_folder
+from taglab.session import broadcast_if_small, run_folder
 from taglab.sources import read_tracks, write_table
 
 TOPICS = 10
@@ -109,7 +109,7 @@ def run_labelling(
         corpus.docs.unpersist()
     labels = spark.read.parquet(paths.mixtures).select("tokens", "topic", "genre")
     rows = C.derive_features(clean).withColumn("tokens", F.slice("artist_terms", 1, 5))
-    labelled = rows.join(labels, "tokens", "left")
+    labelled = rows.join(broadcast_if_small(labels, L.TAG_LIST_LIMIT), "tokens", "left")
     cols = [c for c in prepared_columns() if c != "year"]
     write_table(labelled.select(*cols, "topic", "genre"), paths.labelled, mode)
     return paths
@@ -144,7 +144,7 @@ def infer_topic_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus = fit_corpus(spark, clean, root)
     model = TP.fit_topics(corpus, TOPICS, MAX_ITER, SEED)
     write_table(TP.infer_mixtures(model, corpus), f"{root}/mixtures")
-    mixtures = spark.read.parquet(f"{root}/mixtures")
+    mixtures = broadcast_if_small(spark.read.parquet(f"{root}/mixtures"), L.TAG_LIST_LIMIT)
     return tag_documents(clean).join(mixtures, "tokens", "inner").select("track_id", "mixture")
 
 

@@ -16,6 +16,7 @@ from taglab.operators import explore as X
 from taglab.operators import labels as L
 from taglab.operators import profile as P
 from taglab.operators import terms as TM
+from taglab.operators.joins import join_tables
 from taglab.operators.ranking import exact_quantiles, ordinal
 from taglab.schema import TRACK_SCHEMA
 
@@ -187,3 +188,11 @@ def test_split_is_stable_and_balanced(spark):
     assert all(f is None for s, f in a.values() if s == "test")
     for k in range(10):
         assert abs(train_folds.count(k) / len(train_folds) - 0.1) <= 0.03
+
+
+def test_join_tables_suffixes_shared_columns(spark):
+    left = spark.createDataFrame([("t1", 1.0, "rock"), ("t2", 2.0, "pop")], "track_id string, tempo double, genre string")
+    right = spark.createDataFrame([("t1", 3.0, 1999), ("t1", 4.0, 2000)], "track_id string, tempo double, year bigint")
+    out = join_tables(left, right, ["track_id"])
+    assert sorted(out.columns) == ["genre", "tempo_x", "tempo_y", "track_id", "year"]
+    assert sorted((r["tempo_x"], r["tempo_y"]) for r in out.collect()) == [(1.0, 3.0), (1.0, 4.0)]
