@@ -69,6 +69,11 @@ def dedupe(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def preview(df: DataFrame, n: int, order_by: list[str]) -> DataFrame:
+    """The first ``n`` rows in a given order (ascending, NULLs first), so a look repeats."""
+    return df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by]).limit(n)
+
+
 def clean_tracks(tracks: DataFrame) -> DataFrame:
     """The clean 24-column rows every later job starts from.
 
@@ -125,6 +130,7 @@ __all__ = [
     "filter_above",
     "filter_nonzero",
     "prepare_features",
+    "preview",
     "project",
     "rename_columns",
     "require_nonempty",

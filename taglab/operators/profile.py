@@ -192,3 +192,13 @@ def approx_distinct_counts(df: DataFrame, cols: Sequence[str], array_col: str |
         )
         out = out.unionByName(_long_rows(tags, [array_name], {"approx_distinct": "double"}))
     return out
+
+
+def class_counts(df: DataFrame, col: str) -> DataFrame:
+    """(value, n): rows per value of ``col`` (NULL is its own group)."""
+    return df.groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def distinct_values(df: DataFrame, col: str) -> DataFrame:
+    """The distinct values of one column."""
+    return df.select(col).distinct()

@@ -8,6 +8,7 @@ is ever small enough to broadcast.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,11 +26,16 @@ def term_frequencies(docs: DataFrame, col: str = "tokens", keep: tuple[str, ...]
     )
 
 
-def build_vocabulary(docs: DataFrame, col: str = "tokens", size: int = VOCAB_SIZE) -> DataFrame:
-    """(term_id, term, n, doc_freq): terms ranked by total count, then by term (code-point order)."""
+def build_vocabulary(docs: DataFrame, col: str = "tokens", size: int = VOCAB_SIZE, min_df: int = 1) -> DataFrame:
+    """(term_id, term, n, doc_freq): terms ranked by total count, then by term (code-point order).
+
+    Terms in fewer than ``min_df`` documents are left out; at most ``size``
+    terms are kept.
+    """
     stats = term_frequencies(docs, col).groupBy("term").agg(
         F.sum("tf").cast("bigint").alias("n"), F.count(F.lit(1)).alias("doc_freq")
     )
+    stats = stats.where(F.col("doc_freq") >= min_df)
     ranked = ordinal(stats, [], [F.col("n").desc(), F.col("term").asc()], out="term_id")
     ranked = ranked.where(F.col("term_id") < size)
     return ranked.select(F.col("term_id").cast("int"), "term", "n", "doc_freq")
@@ -62,3 +68,17 @@ def top_counts(values: DataFrame, col: str, k: int) -> DataFrame:
     """
     counts = values.groupBy(col).agg(F.count(F.lit(1)).alias("approx_count"))
     return counts.orderBy(F.col("approx_count").desc(), F.col(col).asc()).limit(k)
+
+
+def lookup_terms(ids: DataFrame, vocabulary: DataFrame, ids_col: str = "termIndices", keep: tuple[str, ...] = ()) -> DataFrame:
+    """(keep..., rank, term_id, term): term ids of an array column turned into words, in array order."""
+    exploded = ids.select(*keep, F.posexplode(ids_col).alias("_pos", "term_id"))
+    vocab = broadcast_if_small(vocabulary.select("term_id", "term"), VOCAB_SIZE)
+    return exploded.join(vocab, "term_id", "inner").select(
+        *keep, (F.col("_pos") + 1).cast("int").alias("rank"), "term_id", "term"
+    )
+
+
+def term_counts(docs: DataFrame, terms: list[str], col: str = "tokens", out: str = "counts") -> DataFrame:
+    """Add a sparse count vector of ``col`` over a fixed vocabulary (terms outside it are ignored)."""
+    return CountVectorizerModel.from_vocabulary(terms, inputCol=col, outputCol=out).transform(docs)

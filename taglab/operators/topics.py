@@ -17,14 +17,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import LDA, LDAModel, DistributedLDAModel, LocalLDAModel
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taglab.functions import argmax
-from taglab.operators.terms import VOCAB_SIZE
+from taglab.operators.terms import VOCAB_SIZE, term_counts
 from taglab.session import broadcast_if_small, checkpoint_root
 
 TOPIC_ROW_LIMIT = 10_000
@@ -58,7 +58,7 @@ def build_corpus(docs: DataFrame, vocabulary: DataFrame, idf: DataFrame, col: st
     """Distinct documents of ``docs[col]`` with ``multiplicity``, ``counts`` and ``tfidf`` vectors."""
     terms = vocabulary_list(vocabulary)
     distinct = docs.groupBy(col).agg(F.count(F.lit(1)).cast("double").alias("multiplicity"))
-    counts = CountVectorizerModel.from_vocabulary(terms, inputCol=col, outputCol="counts").transform(distinct)
+    counts = term_counts(distinct, terms, col, "counts")
     scaled = ElementwiseProduct(scalingVec=idf_vector(idf, terms), inputCol="counts", outputCol="tfidf").transform(counts)
     return Corpus(scaled, terms)
 

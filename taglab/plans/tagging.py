@@ -13,6 +13,7 @@ from taglab.operators import terms as TM
 from taglab.operators.ranking import ordinal
 from taglab.plans.sql import CLEAN_CTE, KEY_STRING_SQL, MODE_STRING_SQL, PREPARED_CTE
 from taglab.schema import NUMERIC_FEATURES, TONAL_CATEGORIES
+from taglab.session import materialize
 from taglab.sources import read_table, read_tracks, table_path
 
 LEADING_TAGS = 5
@@ -97,8 +98,13 @@ FROM embeddings
 
 
 def anchor_labelled_rows(clean: DataFrame, anchors: DataFrame) -> DataFrame:
-    """Clean rows with normalised leading ``tags``, anchor ``genre`` and ``score``."""
-    rows = clean.withColumn("tags", L.normalized_tags("artist_terms", LEADING_TAGS))
+    """(track_id, tags, genre, score): clean rows with normalised leading tags and their anchor genre.
+
+    The two narrow columns are checkpointed first, so the wide clean rows
+    (arrays included) are read once although they feed both the distinct
+    tag lists and the rows that get the labels.
+    """
+    rows = materialize(clean.select("track_id", L.normalized_tags("artist_terms", LEADING_TAGS).alias("tags")))
     return L.anchor_labels(rows, anchors, "tags")
 
 
@@ -158,7 +164,7 @@ FROM (SELECT DISTINCT topic FROM cnt) t LEFT JOIN best b ON t.topic IS NOT DISTI
 """
 
 
-def genre_word_counts(labelled: DataFrame, max_words: int = 2000) -> DataFrame:
+def genre_word_counts(labelled: DataFrame, max_words: int = 2000, stop_words: tuple[str, ...] = ()) -> DataFrame:
     """(genre, word, n, rank): word frequencies per genre from the normalised tags of labelled rows.
 
     Tags are split at white space; rows are first collapsed to distinct
@@ -168,6 +174,8 @@ def genre_word_counts(labelled: DataFrame, max_words: int = 2000) -> DataFrame:
     words = lists.select("genre", "_m", F.explode("tags").alias("_tag")).select(
         "genre", "_m", F.explode(tf.tokenize("_tag")).alias("word")
     )
+    if stop_words:
+        words = words.where(~F.col("word").isin(list(stop_words)))
     counts = words.groupBy("genre", "word").agg(F.sum("_m").cast("bigint").alias("n"))
     ranked = ordinal(counts, ["genre"], [F.col("n").desc(), F.col("word").asc()], out="_pos")
     ranked = ranked.withColumn("rank", (F.col("_pos") + 1).cast("int")).where(F.col("rank") <= max_words)

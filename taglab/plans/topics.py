@@ -21,7 +21,7 @@ from taglab.plans.external import read_labels
 from taglab.plans.tagging import read_anchors, tag_documents
 from taglab.schema import prepared_columns
 from taglab.session import broadcast_if_small, run_folder
-from taglab.sources import read_tracks, write_table
+from taglab.sources import read_topics, read_tracks, write_table
 
 TOPICS = 10
 SWEEP = (3, 5, 8, 10)
@@ -35,6 +35,10 @@ class LabelPaths:
 
     root: str
 
+    @property
+    def rows(self) -> str:
+        return f"{self.root}/_clean_rows"
+
     @property
     def vocabulary(self) -> str:
         return f"{self.root}/vocabulary"
@@ -91,7 +95,9 @@ def run_labelling(
 ) -> LabelPaths:
     """Fit, name, label and write; returns where everything went."""
     paths = LabelPaths(root)
-    clean = C.clean_tracks(tracks)
+    cols = [c for c in prepared_columns() if c != "year"]
+    write_table(C.derive_features(C.clean_tracks(tracks)).select(*cols), paths.rows, mode)
+    clean = spark.read.parquet(paths.rows)
     corpus = fit_corpus(spark, clean, root, mode)
     corpus.docs.persist()
     try:
@@ -108,9 +114,8 @@ def run_labelling(
     finally:
         corpus.docs.unpersist()
     labels = spark.read.parquet(paths.mixtures).select("tokens", "topic", "genre")
-    rows = C.derive_features(clean).withColumn("tokens", F.slice("artist_terms", 1, 5))
+    rows = clean.withColumn("tokens", F.slice("artist_terms", 1, 5))
     labelled = rows.join(broadcast_if_small(labels, L.TAG_LIST_LIMIT), "tokens", "left")
-    cols = [c for c in prepared_columns() if c != "year"]
     write_table(labelled.select(*cols, "topic", "genre"), paths.labelled, mode)
     return paths
 
@@ -151,7 +156,7 @@ def infer_topic_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_topic_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five heaviest terms of each of the ten topics, as written for later jobs."""
     paths, _ = _labelled(spark, data_dir)
-    return spark.read.parquet(paths.top_terms)
+    return read_topics(spark, paths.top_terms)
 
 
 def sweep_topic_counts(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = SWEEP) -> DataFrame:

@@ -104,9 +104,8 @@ FIRST_FIVE_TAGS_SQL = "SELECT track_id, artist_terms[1:5] AS tokens FROM tracks"
 
 def preview_tracks(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` rows by track, artist name, year and title: a repeatable quick look."""
-    tracks = read_tracks(spark, data_dir)
-    order = [F.col(c).asc_nulls_first() for c in ("track_id", "artist_name", "year", "title")]
-    return tracks.select("track_id", "artist_name", "year", "title").orderBy(*order).limit(n)
+    tracks = read_tracks(spark, data_dir).select("track_id", "artist_name", "year", "title")
+    return C.preview(tracks, n, ["track_id", "artist_name", "year", "title"])
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:

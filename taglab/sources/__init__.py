@@ -4,9 +4,11 @@ from taglab.sources.tables import (
     conform_schema,
     read_label_file,
     read_table,
+    read_topics,
     read_tracks,
     table_path,
     write_label_file,
+    write_metrics,
     write_table,
 )
 
@@ -14,8 +16,10 @@ __all__ = [
     "conform_schema",
     "read_label_file",
     "read_table",
+    "read_topics",
     "read_tracks",
     "table_path",
     "write_label_file",
+    "write_metrics",
     "write_table",
 ]

@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -149,27 +149,32 @@ _ARROW_TYPES = {
     "array<string>": pa.list_(pa.string()),
     "array<double>": pa.list_(pa.float64()),
 }
-_COLUMN_TYPES = [_ARROW_TYPES[f.dataType.simpleString()] for f in TRACK_SCHEMA.fields]
-
-
-def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Decode Arrow batches of files; NaN stays NaN and absent values become NULL."""
-    for batch in batches:
-        statuses: list[str] = []
-        columns: list[list] = [[] for _ in TRACK_COLUMNS]
-        for content in batch.column("content").to_pylist():
-            status, values = decode_song(content)
-            statuses.append(status)
-            for i, col in enumerate(columns):
-                col.append(values[i] if values is not None else None)
-        arrays = [
-            batch.column("path"),
-            batch.column("modification_time"),
-            batch.column("length"),
-            pa.array(statuses, pa.string()),
-        ]
-        arrays += [pa.array(col, type=t) for col, t in zip(columns, _COLUMN_TYPES)]
-        yield pa.RecordBatch.from_arrays(arrays, names=DECODED_SCHEMA.fieldNames())
+
+
+def _batch_decoder(decoder: Callable[[bytes | None], tuple[str, list | None]], schema: T.StructType):
+    """An Arrow batch function applying ``decoder`` to each file's content."""
+    types = [_ARROW_TYPES[f.dataType.simpleString()] for f in schema.fields]
+    names = ["path", "modification_time", "length", "status", *schema.fieldNames()]
+
+    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            statuses: list[str] = []
+            columns: list[list] = [[] for _ in types]
+            for content in batch.column("content").to_pylist():
+                status, values = decoder(content)
+                statuses.append(status)
+                for i, col in enumerate(columns):
+                    col.append(values[i] if values is not None else None)
+            arrays = [
+                batch.column("path"),
+                batch.column("modification_time"),
+                batch.column("length"),
+                pa.array(statuses, pa.string()),
+            ]
+            arrays += [pa.array(col, type=t) for col, t in zip(columns, types)]
+            yield pa.RecordBatch.from_arrays(arrays, names=names)
+
+    return decode_batches
 
 
 def read_song_files(spark: SparkSession, path: str) -> DataFrame:
@@ -177,8 +182,8 @@ def read_song_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SONG_FILE_SCHEMA).parquet(path)
 
 
-def read_landing_folder(spark: SparkSession, root: str, pattern: str = "*.json") -> DataFrame:
-    """List the files of a landing folder tree with Spark's ``binaryFile`` source."""
+def scan_files(spark: SparkSession, root: str, pattern: str = "*.json") -> DataFrame:
+    """Every file of a landing folder tree matching ``pattern``, with its bytes (``binaryFile`` source)."""
     return (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
@@ -194,6 +199,23 @@ def song_file_paths(files: DataFrame) -> DataFrame:
     return files.where(F.col("path").endswith(SONG_SUFFIX))
 
 
+def ingest_records(
+    files: DataFrame,
+    decoder: Callable[[bytes | None], tuple[str, list | None]],
+    schema: T.StructType,
+) -> DataFrame:
+    """Decode every file into one row of ``schema`` with a per-file ``decoder``.
+
+    ``decoder(content)`` returns a status and the row's values (in schema
+    order) or None.  The output has path, modification_time, length and
+    status, then the schema's columns (NULL unless the decoder gave values).
+    The decoding runs in Arrow batches inside the tasks that hold the files.
+    """
+    out = T.StructType([*DECODED_SCHEMA.fields[:4], *schema.fields])
+    rows = files.select("path", "modification_time", "length", "content")
+    return rows.mapInArrow(_batch_decoder(decoder, schema), out)
+
+
 def decode_song_files(files: DataFrame) -> DataFrame:
     """(path, modification_time, length, status, 28 track columns) for every song file.
 
@@ -201,8 +223,7 @@ def decode_song_files(files: DataFrame) -> DataFrame:
     object) or ``malformed`` (a group missing or a field of the wrong
     kind); the track columns are NULL unless the file is good.
     """
-    songs = song_file_paths(files).select("path", "modification_time", "length", "content")
-    return songs.mapInArrow(_decode_batches, DECODED_SCHEMA)
+    return ingest_records(song_file_paths(files), decode_song, TRACK_SCHEMA)
 
 
 # The decoder runs in Python workers; ship this module's code with the task

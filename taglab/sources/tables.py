@@ -52,3 +52,15 @@ def write_label_file(df: DataFrame, path: str, mode: str = "error") -> str:
     """Write labels as tab-separated text with a header line (the external label format)."""
     df.write.mode(mode).option("header", True).option("sep", "\t").csv(path)
     return path
+
+
+def write_metrics(report: DataFrame, path: str, mode: str = "error") -> str:
+    """Store an evaluation report (model, split, n_rows, accuracy, weighted_f1, params) as a table."""
+    return write_table(report.select("model", "split", "n_rows", "accuracy", "weighted_f1", "params"), path, mode)
+
+
+def read_topics(spark: SparkSession, path: str) -> DataFrame:
+    """Reload a stored topic word table (topic, rank, term, weight) instead of refitting."""
+    return spark.read.parquet(path).select(
+        F.col("topic").cast("int"), F.col("rank").cast("int"), F.col("term").cast("string"), F.col("weight").cast("double")
+    )

@@ -16,25 +16,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from taglab.operators import clean as C
-from taglab.operators import merge as MG
-from taglab.operators import models as M
 from taglab.functions import is_missing
+from taglab.operators import merge as MG
 from taglab.operators import profile as P
-from taglab.schema import (
-    NUMERIC_FEATURES,
-    SCALAR_COLUMNS,
-    SONG_FILE_SCHEMA,
-    TRACK_COLUMNS,
-    TREE_CATEGORIES,
-    WIDE_CATEGORIES,
-)
+from taglab.plans.training import SavedClassifier
+from taglab.schema import SCALAR_COLUMNS, SONG_FILE_SCHEMA, TRACK_COLUMNS
 from taglab.sources import song_files as SF
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -170,30 +161,20 @@ def read_missing_profile(spark: SparkSession, out_root: str) -> DataFrame:
 def start_label_stream(
     spark: SparkSession,
     landing: str,
-    model_root: str,
+    classifier: SavedClassifier,
     out_root: str,
     checkpoint: str,
     trigger: dict = AVAILABLE_NOW,
 ) -> StreamingQuery:
     """Predict a genre for every good, clean landed file with a saved tuned classifier.
 
-    ``model_root`` is a training run folder (model, label and category
-    indexes); the model is loaded once and applied to every batch exactly
-    as batch scoring would.
+    The classifier is loaded once by the caller and applied to every batch
+    exactly as batch scoring (``SavedClassifier.score``) would.
     """
-    model = PipelineModel.load(f"{model_root}/model")
-    label_index = spark.read.parquet(f"{model_root}/label_index")
-    category_index = spark.read.parquet(f"{model_root}/category_index")
-    categories = [r["column"] for r in category_index.select("column").distinct().collect()]
-    ordered = [c for c in (WIDE_CATEGORIES if len(categories) > len(TREE_CATEGORIES) else TREE_CATEGORIES) if c in categories]
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = C.derive_features(C.clean_tracks(SF.good_rows(batch, keep=("path",))))
-        enc = M.encode_rows(rows, label_index, category_index, NUMERIC_FEATURES, ordered, {}, label_col="_none")
-        scored = M.decode_predictions(model.transform(enc), label_index)
-        scored.select("path", "track_id", "prediction").write.mode("overwrite").parquet(
-            _batch_folder(f"{out_root}/predictions", batch_id)
-        )
+        scored = classifier.score(SF.good_rows(batch, keep=("path",)), keep=("path",))
+        scored.write.mode("overwrite").parquet(_batch_folder(f"{out_root}/predictions", batch_id))
 
     return _start(SF.decode_song_files(song_file_stream(spark, landing)), score_batch, checkpoint, trigger)
 
