@@ -45,12 +45,28 @@ def write_table(df: DataFrame, path: str, mode: str = "error") -> str:
 
 def read_label_file(spark: SparkSession, path: str) -> DataFrame:
     """Tab-separated external labels with a header line, all columns as text."""
-    return spark.read.option("header", True).option("sep", "\t").csv(path)
+    return (
+        spark.read.option("header", True)
+        .option("sep", "\t")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def write_label_file(df: DataFrame, path: str, mode: str = "error") -> str:
-    """Write labels as tab-separated text with a header line (the external label format)."""
-    df.write.mode(mode).option("header", True).option("sep", "\t").csv(path)
+    """Write labels as tab-separated text with a header line (the external label format).
+
+    Surrounding spaces are kept, so text round-trips exactly.
+    """
+    (
+        df.write.mode(mode)
+        .option("header", True)
+        .option("sep", "\t")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
     return path
 
 
