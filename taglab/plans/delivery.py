@@ -81,6 +81,12 @@ def latest_song_file_per_track(spark: SparkSession, data_dir: str) -> DataFrame:
     return MG.latest_files(good)
 
 
+def utc_day(ts: str):
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    micros_per_day = 86_400_000_000
+    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / micros_per_day).cast("int"))
+
+
 def song_file_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing day: files, bytes, song files, good and bad ones, new and known tracks."""
     files = read_delivery(spark, data_dir).select("path", "modification_time", "length")
@@ -89,7 +95,7 @@ def song_file_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     status = decoded.join(known, "track_id", "left")
     rows = files.join(status, "path", "left")
     good = F.col("status") == SF.GOOD
-    return rows.groupBy(F.to_date("modification_time").alias("day")).agg(
+    return rows.groupBy(utc_day("modification_time").alias("day")).agg(
         F.count(F.lit(1)).alias("n_files"),
         F.sum("length").cast("bigint").alias("bytes"),
         F.count_if(F.col("path").endswith(SF.SONG_SUFFIX)).alias("n_song_files"),

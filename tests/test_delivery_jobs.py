@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import json
-import math
 import os
+from datetime import timezone
 
 import pyarrow.parquet as pq
 import pytest
@@ -142,4 +142,30 @@ def test_merge_is_idempotent_and_late_older_files_lose(spark, sf001):
     ).withColumn("path", F.lit("/landing/songs/late/older.json"))
     D.merge_delivery(spark, paths, late)
     assert normalized(MG.read_track_store(spark, paths.tracks).select(*TRACK_COLUMNS).collect()) == first
-    assert math.isfinite(len(first))
+
+
+@pytest.mark.parametrize("tables", ["sf01", "odd"])
+def test_delivery_report_matches_plain_counts(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    known = {t["track_id"] for t in pq.read_table(os.path.join(data_dir, "tracks.parquet"), columns=["track_id"]).to_pylist()}
+    want = {}
+    for r in pq.read_table(os.path.join(data_dir, "song_files.parquet")).to_pylist():
+        day = r["modification_time"].astimezone(timezone.utc).date()
+        row = want.setdefault(day, [0, 0, 0, 0, 0, 0, 0])
+        row[0] += 1
+        row[1] += r["length"]
+        if r["path"].endswith(".json"):
+            row[2] += 1
+            status, values = _plain_decode(r["content"] or b"")
+            if status == "good":
+                row[3] += 1
+                tid = values[TRACK_COLUMNS.index("track_id")]
+                if tid is not None:
+                    row[5 if tid in known else 4] += 1
+    got = {r["day"]: r for r in D.song_file_delivery_report(spark, data_dir).collect()}
+    assert set(got) == set(want)
+    for day, (n, size, songs, good, new, known_n, _) in want.items():
+        g = got[day]
+        assert (g["n_files"], g["bytes"], g["n_song_files"], g["n_good"]) == (n, size, songs, good)
+        assert g["n_bad"] == songs - good
+        assert (g["n_new"], g["n_known"]) == (new, known_n)
