@@ -93,6 +93,12 @@ def tokenize_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.where(F.col("title").isNotNull()).select("track_id", tf.tokenize("title").alias("tokens"))
 
 
+TOKENIZE_TITLES_SQL = """
+SELECT track_id, list_filter(string_split_regex(lower(title), '\\s+'), lambda t: t <> '') AS tokens
+FROM tracks WHERE title IS NOT NULL
+"""
+
+
 def first_five_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most relevant artist tags of each track row, the topic model's input."""
     tracks = read_tracks(spark, data_dir)
@@ -108,6 +114,12 @@ def preview_tracks(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame
     return C.preview(tracks, n, ["track_id", "artist_name", "year", "title"])
 
 
+PREVIEW_TRACKS_SQL = """
+SELECT track_id, artist_name, year, title FROM tracks
+ORDER BY track_id NULLS FIRST, artist_name NULLS FIRST, year NULLS FIRST, title NULLS FIRST LIMIT 20
+"""
+
+
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values in each of the 22 scalar columns of the raw table."""
     return P.missing_profile(read_tracks(spark, data_dir), SCALAR_COLUMNS)

@@ -15,6 +15,8 @@ CASES = [
     (J.track_derived_features, J.TRACK_DERIVED_FEATURES_SQL),
     (J.distinct_tonalities, J.DISTINCT_TONALITIES_SQL),
     (J.first_five_tags, J.FIRST_FIVE_TAGS_SQL),
+    (J.tokenize_titles, J.TOKENIZE_TITLES_SQL),
+    (J.preview_tracks, J.PREVIEW_TRACKS_SQL),
     (J.missing_value_profile, J.MISSING_VALUE_PROFILE_SQL),
     (J.empty_array_profile, J.EMPTY_ARRAY_PROFILE_SQL),
     (J.missing_year_count, J.MISSING_YEAR_COUNT_SQL),
