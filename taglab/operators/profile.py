@@ -21,8 +21,8 @@ def _dtype(df: DataFrame, col: str) -> T.DataType:
     return df.schema[col].dataType
 
 
-def _long_rows(wide: DataFrame, cols: Sequence[str], fields: dict[str, str]) -> DataFrame:
-    """Turn one wide row with ``{field}__{col}`` columns into one row per column."""
+def wide_to_long(wide: DataFrame, cols: Sequence[str], fields: dict[str, str]) -> DataFrame:
+    """Turn one wide row with ``{field}__{col}`` columns into one row per column (``inline``, no shuffle)."""
     structs = [
         F.struct(
             F.lit(c).alias("column"),
@@ -40,7 +40,7 @@ def missing_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     aggs += [F.count_if(is_missing(c, _dtype(df, c))).alias(f"n_missing__{c}") for c in cols]
     wide = df.agg(*aggs)
     wide = wide.select("*", *[F.col("n_rows").alias(f"n_rows__{c}") for c in cols])
-    return _long_rows(wide, cols, {"n_missing": "bigint", "n_rows": "bigint"})
+    return wide_to_long(wide, cols, {"n_missing": "bigint", "n_rows": "bigint"})
 
 
 def empty_array_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -54,7 +54,7 @@ def empty_array_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         *[(F.col("n_rows") - F.col(f"n_present__{c}")).alias(f"n_missing__{c}") for c in cols],
         *[F.col("n_rows").alias(f"n_rows__{c}") for c in cols],
     )
-    return _long_rows(wide, cols, {"n_missing": "bigint", "n_rows": "bigint"})
+    return wide_to_long(wide, cols, {"n_missing": "bigint", "n_rows": "bigint"})
 
 
 def track_profile(df: DataFrame, scalars: Sequence[str], arrays: Sequence[str], sentinel: str, bound: float = 0) -> dict[str, DataFrame]:
@@ -114,7 +114,7 @@ def zero_profile(df: DataFrame, cols: Sequence[str], max_zero: float = 0.5) -> D
         *[F.try_divide(F.col(f"z__{c}").cast("double"), F.col("_n").cast("double")).alias(f"zero_share__{c}") for c in cols],
     )
     wide = wide.select("*", *[(F.col(f"zero_share__{c}") > F.lit(max_zero)).alias(f"mostly_zero__{c}") for c in cols])
-    return _long_rows(wide, cols, {"zero_share": "double", "mostly_zero": "boolean"})
+    return wide_to_long(wide, cols, {"zero_share": "double", "mostly_zero": "boolean"})
 
 
 def drop_zero_columns(df: DataFrame, cols: Sequence[str], max_zero: float = 0.5) -> DataFrame:
@@ -146,7 +146,7 @@ def summarize(df: DataFrame, cols: Sequence[str], exact: bool = True) -> DataFra
             F.min(v).alias(f"min__{c}"),
             F.max(v).alias(f"max__{c}"),
         ]
-    stats = _long_rows(
+    stats = wide_to_long(
         df.agg(*stats_aggs),
         cols,
         {"n": "bigint", "mean": "double", "stddev": "double", "min": "double", "max": "double"},
@@ -174,7 +174,7 @@ def approx_quantiles(
         aggs.append(F.percentile_approx(v, list(quantiles), accuracy).alias(f"q__{c}"))
     wide = df.agg(*aggs)
     wide = wide.select(*[F.col(f"q__{c}")[i].alias(f"{n}__{c}") for c in cols for i, n in enumerate(names)])
-    return _long_rows(wide, cols, {n: "double" for n in names})
+    return wide_to_long(wide, cols, {n: "double" for n in names})
 
 
 def approx_distinct_counts(df: DataFrame, cols: Sequence[str], array_col: str | None = None, array_name: str = "tag", rsd: float = 0.01) -> DataFrame:
@@ -185,12 +185,12 @@ def approx_distinct_counts(df: DataFrame, cols: Sequence[str], array_col: str |
     sketch's relative standard deviation.
     """
     aggs = [F.approx_count_distinct(c, rsd).alias(f"approx_distinct__{c}") for c in cols]
-    out = _long_rows(df.agg(*aggs), list(cols), {"approx_distinct": "double"})
+    out = wide_to_long(df.agg(*aggs), list(cols), {"approx_distinct": "double"})
     if array_col is not None:
         tags = df.select(F.explode(array_col).alias("_t")).agg(
             F.approx_count_distinct("_t", rsd).alias(f"approx_distinct__{array_name}")
         )
-        out = out.unionByName(_long_rows(tags, [array_name], {"approx_distinct": "double"}))
+        out = out.unionByName(wide_to_long(tags, [array_name], {"approx_distinct": "double"}))
     return out
 
 

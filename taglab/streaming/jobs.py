@@ -155,7 +155,7 @@ def read_missing_profile(spark: SparkSession, out_root: str) -> DataFrame:
     snaps = spark.read.parquet(f"{out_root}/snapshots")
     last = snaps.orderBy(F.col("version").desc()).limit(1)
     last = last.select("*", *[F.col("n_rows").alias(f"n_rows__{c}") for c in SCALAR_COLUMNS])
-    return P._long_rows(last, SCALAR_COLUMNS, {"n_missing": "bigint", "n_rows": "bigint"})
+    return P.wide_to_long(last, SCALAR_COLUMNS, {"n_missing": "bigint", "n_rows": "bigint"})
 
 
 def start_label_stream(
