@@ -185,13 +185,18 @@ def label_with_saved_topics(spark: SparkSession, paths: LabelPaths, rows: DataFr
 
 
 def label_new_tracks_with_saved_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label clean delivered tracks with the topic model saved by the labelling job, without refitting."""
+    """Label clean delivered tracks with the topic model saved by the labelling job, without refitting.
+
+    The labelling job runs over the track table first (saving model,
+    vocabulary, IDF and topic names); delivered rows that pass the cleaning
+    rules are then labelled with the saved artefacts and appended to the
+    labelled table.
+    """
     root = run_folder(spark, "label")
     paths = run_labelling(spark, read_tracks(spark, data_dir), read_anchors(spark, data_dir), root)
-    good = SF.good_rows(decoded_delivery(spark, data_dir), keep=("path",))
-    clean = C.clean_tracks(good)
-    labelled = label_with_saved_topics(spark, paths, clean)
-    out = labelled.select("path", "track_id", F.col("topic").cast("int"), "genre")
-    write_table(out, f"{root}/new_labels")
-    return spark.read.parquet(f"{root}/new_labels")
-
+    clean = C.clean_tracks(SF.good_rows(decoded_delivery(spark, data_dir), keep=("path",)))
+    write_table(label_with_saved_topics(spark, paths, clean), f"{root}/new_labels")
+    labelled = spark.read.parquet(f"{root}/new_labels")
+    cols = [c for c in prepared_columns() if c != "year"]
+    write_table(C.derive_features(labelled).select(*cols, "topic", "genre"), paths.labelled, mode="append")
+    return labelled.select("path", "track_id", F.col("topic").cast("int"), "genre")
