@@ -1,6 +1,6 @@
-"""Building blocks for the reference SQL that states what the track jobs return.
+"""Building blocks for the expected-result SQL that states what the track jobs return.
 
-Each job module keeps its reference SQL next to its code as a top-level
+Each job module keeps its expected-result SQL next to its code as a top-level
 constant; this module only holds the shared fragments (written for DuckDB
 over the tables registered under their own names), so the constants stay
 readable.

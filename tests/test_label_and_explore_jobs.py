@@ -1,4 +1,4 @@
-"""External-label and exploration jobs against their reference SQL."""
+"""External-label and exploration jobs against their expected-result SQL."""
 
 from __future__ import annotations
 

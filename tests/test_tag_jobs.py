@@ -1,4 +1,4 @@
-"""Tag jobs against their reference SQL."""
+"""Tag jobs against their expected-result SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Track jobs against their reference SQL, on the scale-0.01 tables and on the odd tables."""
+"""Track jobs against their expected-result SQL, on the scale-0.01 tables and on the odd tables."""
 
 from __future__ import annotations
 
