@@ -128,11 +128,13 @@ def feature_rows(tracks: DataFrame) -> DataFrame:
     return C.prepare_features(tracks.select(*TRACK_COLUMNS)).withColumn("bucket", MG.track_bucket("track_id"))
 
 
-def create_store(tracks: DataFrame, root: str) -> StorePaths:
-    """Create the bucketed track store and its dated and undated feature tables."""
+def create_store(tracks: DataFrame, root: str, features: bool = True) -> StorePaths:
+    """Create the bucketed track store and (unless ``features`` is false) its dated and undated feature tables."""
     spark = tracks.sparkSession
     paths = StorePaths(root)
     MG.create_track_store(tracks, paths.tracks)
+    if not features:
+        return paths
     store = MG.read_track_store(spark, paths.tracks)
     feature_rows(store).write.mode("error").partitionBy("bucket").parquet(paths.dated)
     spark.read.parquet(paths.dated).drop("year").write.mode("error").partitionBy("bucket").parquet(paths.undated)
@@ -160,7 +162,7 @@ def merge_delivery(spark: SparkSession, paths: StorePaths, files: DataFrame, ref
 
 def upsert_song_files_into_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The track table after merging the delivery: newest version per delivered track, others unchanged."""
-    paths = create_store(read_tracks(spark, data_dir), run_folder(spark, "store"))
+    paths = create_store(read_tracks(spark, data_dir), run_folder(spark, "store"), features=False)
     merge_delivery(spark, paths, read_delivery(spark, data_dir), refresh=False)
     return MG.read_track_store(spark, paths.tracks).select(*TRACK_COLUMNS)
 
