@@ -216,3 +216,33 @@ WITH {PREPARED_CTE}, {SINGLE_LABEL_CTE}
 SELECT s.label AS genre, p.tonality, count(*) AS n FROM prepared p JOIN single_label s ON p.track_id = s.track_id
 WHERE p.tonality IS NOT NULL GROUP BY ALL
 """
+
+
+def anchor_genre_feature_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread of eight features per anchor-term genre for dated tracks after 1920.
+
+    Each prepared row released after 1920 gets the genre whose anchor terms
+    weigh most among its first five tags (rows without one are left out);
+    then n, mean, min, lower median and max per genre and feature.
+    """
+    dated = C.filter_above(C.prepare_features(read_tracks(spark, data_dir)), "year", 1920)
+    rows = dated.withColumn("tags", L.normalized_tags("artist_terms", 5))
+    labelled = L.anchor_labels(rows, read_anchors(spark, data_dir), "tags").where(F.col("genre").isNotNull())
+    return distribution_by(labelled, "genre", DISTRIBUTION_METRICS)
+
+
+ANCHOR_GENRE_FEATURE_DISTRIBUTIONS_SQL = f"""
+WITH {PREPARED_CTE},
+rows AS (SELECT row_number() OVER () AS rid, *, list_transform(artist_terms[1:5], lambda t: lower(trim(t))) AS tags
+         FROM prepared WHERE year > 1920),
+row_tags AS (SELECT rid, unnest(tags) AS tag FROM rows),
+scores AS (SELECT rid, a.genre, sum(a.weight) AS score FROM row_tags JOIN genre_anchors a ON row_tags.tag = a.term
+           GROUP BY rid, a.genre),
+best AS (SELECT rid, arg_min(genre, (-score, genre)) AS genre FROM scores GROUP BY rid),
+j AS (SELECT b.genre, {", ".join(f"CAST(r.{m} AS DOUBLE) AS {m}" for m in DISTRIBUTION_METRICS)}
+      FROM rows r JOIN best b USING (rid)),
+long AS (UNPIVOT j ON {", ".join(DISTRIBUTION_METRICS)} INTO NAME metric VALUE value)
+SELECT genre, metric, count(*) AS n, avg(value) AS mean, min(value) AS min, quantile_disc(value, 0.5) AS p50,
+       max(value) AS max
+FROM long WHERE value IS NOT NULL AND (isfinite(value) OR isinf(value)) GROUP BY genre, metric
+"""

@@ -18,6 +18,7 @@ CASES = [
     (J.genre_feature_distributions, J.GENRE_FEATURE_DISTRIBUTIONS_SQL),
     (J.genre_share_by_decade, J.GENRE_SHARE_BY_DECADE_SQL),
     (J.tonality_by_genre, J.TONALITY_BY_GENRE_SQL),
+    (J.anchor_genre_feature_distributions, J.ANCHOR_GENRE_FEATURE_DISTRIBUTIONS_SQL),
     (X.feature_correlations, X.FEATURE_CORRELATIONS_SQL),
     (X.feature_histograms, X.FEATURE_HISTOGRAMS_SQL),
     (X.pair_density, X.PAIR_DENSITY_SQL),
