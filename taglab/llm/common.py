@@ -21,7 +21,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     and rows keep what was decided for them.
     """
     path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from taglab.llm.common import as_bytes, lower_words, written
 
 END = b"\n"  # the end of a text; no word has white space
-BLOCK_TOKENS = 500_000
-LEAST_SHARE = 2e-5  # of all tokens, for a word or sequence in the tree: at most 50,000 of each length
+BLOCK_TOKENS = 2_000_000  # larger blocks repeat fewer words, smaller ones take less memory
+LEAST_SHARE = 5e-5  # of all tokens, for a word or sequence in the tree: at most 20,000 of each length
 LEAST_COUNT = 4
 CONTEXT = 3  # longest context in words; with the next word it fills the 64 bits of a key
 DIVERGENCE = 12.0  # log-likelihood that a state must gain over its suffix
