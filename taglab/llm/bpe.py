@@ -120,7 +120,7 @@ class Places(dict):
 class Encoder:
     """Encodes texts; remembers the tokens of the pieces between white space."""
 
-    def __init__(self, vocabulary: Vocabulary, limit: int = 1_000_000):
+    def __init__(self, vocabulary: Vocabulary, limit: int = 300_000):
         self.vocabulary, self.limit = vocabulary, limit
         self.words = regex.compile(vocabulary.words)
         self.cut = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")") if vocabulary.special else None
@@ -187,8 +187,8 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary.value)
         for batch in batches:
-            for i in range(0, len(batch), 500):
-                part = batch.slice(i, 500)
+            for i in range(0, len(batch), 250):
+                part = batch.slice(i, 250)
                 ids, ends = encoder.encode([t or "" for t in part["text"].to_pylist()])
                 yield pa.RecordBatch.from_arrays([part["doc_id"], pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))], ["doc_id", "ids"])
 

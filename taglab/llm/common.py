@@ -43,7 +43,7 @@ def lower_words(text: bytes | None) -> list[bytes]:
 class WordHashes(dict):
     """64-bit hashes by word, computed once for each distinct word; forgets all at ``limit`` words."""
 
-    def __init__(self, limit: int = 1_000_000):
+    def __init__(self, limit: int = 300_000):
         super().__init__()
         self.limit = limit
 

@@ -33,7 +33,8 @@ PERCENT = 75  # linked from this Jaccard similarity on
 SAMPLE_TEXTS = 4_000  # texts in which frequent shingles are looked for, about
 FREQUENT = 8  # texts of the sample that a frequent shingle is in
 FREQUENT_KEPT = 50_000
-BLOCK = 4_096  # nodes searched together
+BLOCK = 2_048  # nodes searched together
+PROBES = 1_000_000  # binary searches at once
 BITS = 26  # size of the filter for texts that are read again: 8 MB
 
 
@@ -100,8 +101,8 @@ def document_nodes(docs: DataFrame, frequent: np.ndarray, percent: int) -> DataF
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            for i in range(0, len(batch), 1_000):
-                part = batch.slice(i, 1_000)
+            for i in range(0, len(batch), 250):
+                part = batch.slice(i, 250)
                 sets = _sets(part["text"], hashes)
                 prefixes = pa.array([prefix(s, spread.value, percent).view(np.int64) for s in sets], pa.list_(pa.int64()))
                 columns = [part["doc_id"], part["text_key"], pa.array(map(_node, sets), pa.int64()), pa.array(map(len, sets), pa.int64()), prefixes]
@@ -165,8 +166,8 @@ def full_sets(docs: DataFrame, nodes: DataFrame, frequent: np.ndarray, percent:
         for batch in batches:
             at = batch["spot"].to_numpy() - 1
             batch = batch.filter(pa.array((wanted.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)))
-            for i in range(0, len(batch), 500):
-                sets = _sets(batch["text"].slice(i, 500), hashes)
+            for i in range(0, len(batch), 250):
+                sets = _sets(batch["text"].slice(i, 250), hashes)
                 lists = [pa.array([f(s).view(np.int64) for s in sets], pa.list_(pa.int64())) for f in (lambda s: s, lambda s: prefix(s, last.value, percent))]
                 yield pa.RecordBatch.from_arrays([pa.array(map(_node, sets), pa.int64()), *lists], ["node", "shingles", "prefix"])
 
@@ -198,11 +199,11 @@ def search_overlaps(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarra
         counts = np.bincount(np.concatenate([postings[starts[t] : starts[t + 1]] for t in short]), minlength=n)
         found = np.flatnonzero((counts >= need - long) & (root != root[q]))
         found = found[np.argsort(-counts[found], kind="stable")]
-        step = 16
+        step, most = 16, max(1, PROBES // max(long, 1))
         while len(found):
-            some, found, step = found[:step], found[step:], step * 2
+            some, found, step = found[:step], found[step:], min(step * 2, most)
             probes = (probed[:, None] * n + some).ravel()
-            hits = (keys[np.minimum(np.searchsorted(keys, probes), len(keys) - 1)] == probes).reshape(len(probed), -1).sum(0)
+            hits = (keys[np.minimum(np.searchsorted(keys, probes), len(keys) - 1)] == probes).reshape(len(probed), len(some)).sum(0)
             overlap = counts[some] + hits
             linked = some[100 * overlap >= percent * (sizes[q] + sizes[some] - overlap)]
             if len(linked):

@@ -149,7 +149,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], sample_
 class Scorer:
     """Applies a chain; remembers which words carry features that a model uses."""
 
-    def __init__(self, models: list[Model], limit: int = 1_000_000):
+    def __init__(self, models: list[Model], limit: int = 300_000):
         self.models, self.limit = models, limit
         self.used = {f for m in models for f in m.features.tolist()}
         self.words: dict[bytes, tuple[int, ...]] = {}
