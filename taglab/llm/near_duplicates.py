@@ -30,10 +30,10 @@ from taglab.llm.graph import components
 
 SHINGLE_WORDS = 5
 PERCENT = 75  # linked from this Jaccard similarity on
-SAMPLE_TEXTS = 4_000  # texts in which frequent shingles are looked for, about
-FREQUENT = 8  # texts of the sample that a frequent shingle is in
-FREQUENT_KEPT = 50_000
-BLOCK = 2_048  # nodes searched together
+SAMPLE_TEXTS = 16_000  # texts in which frequent shingles are looked for, about
+FREQUENT = 4  # texts of the sample that a frequent shingle is in
+FREQUENT_KEPT = 200_000
+BLOCK = 4_096  # nodes searched together
 PROBES = 1_000_000  # binary searches at once
 BITS = 26  # size of the filter for texts that are read again: 8 MB
 
