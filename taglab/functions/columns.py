@@ -92,7 +92,7 @@ def tokenize(text: Column | str) -> Column:
 
 def normalize_label(text: Column | str) -> Column:
     """Label text compared without case or surrounding white space; NULL stays NULL."""
-    return F.lower(F.trim(_col(text)))
+    return F.lower(F.regexp_replace(_col(text), r"(?U)^\s+|\s+$", ""))
 
 
 def nan_to_null(c: Column | str) -> Column:

@@ -41,6 +41,11 @@ def build_vocabulary(docs: DataFrame, col: str = "tokens", size: int = VOCAB_SIZ
     return ranked.select(F.col("term_id").cast("int"), "term", "n", "doc_freq")
 
 
+def document_frequencies(docs: DataFrame, col: str = "tokens") -> DataFrame:
+    """(term, doc_freq) of every term, without a limit on their number."""
+    return term_frequencies(docs, col).groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"))
+
+
 def inverse_document_frequency(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """(term, doc_freq, idf) with idf = ln((N + 1) / (doc_freq + 1)); N counts every document."""
     n_docs = docs.count()
@@ -52,10 +57,9 @@ def inverse_document_frequency(docs: DataFrame, vocabulary: DataFrame) -> DataFr
 
 
 def tfidf(docs: DataFrame, idf: DataFrame, col: str = "tokens", keep: tuple[str, ...] = ("track_id",)) -> DataFrame:
-    """(keep..., term, tf, tfidf): raw count times IDF, no normalisation, vocabulary terms only."""
+    """(keep..., term, tf, tfidf): raw count times IDF, no normalisation, for the terms of ``idf``."""
     tf = term_frequencies(docs, col, keep)
-    weights = broadcast_if_small(idf.select("term", "idf"), VOCAB_SIZE)
-    return tf.join(weights, "term", "inner").select(
+    return tf.join(idf.select("term", "idf"), "term", "inner").select(
         *keep, "term", "tf", (F.col("tf") * F.col("idf")).alias("tfidf")
     )
 

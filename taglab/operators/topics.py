@@ -64,12 +64,12 @@ def build_corpus(docs: DataFrame, vocabulary: DataFrame, idf: DataFrame, col: st
 
 
 def fit_topics(corpus: Corpus, k: int = 10, max_iter: int = 50, seed: int = 1, optimizer: str = "em") -> LDAModel:
-    """LDA on the distinct documents' TF-IDF vectors (EM checkpoints its graph every 10 iterations)."""
+    """LDA on the TF-IDF vectors of all documents, repeated ones included (EM checkpoints its graph every 10 iterations)."""
     spark = corpus.docs.sparkSession
     checkpoint_root(spark)
-    n_docs = corpus.docs.count()
-    parts = max(1, min(spark.sparkContext.defaultParallelism * 4, -(-n_docs // DOCS_PER_PARTITION)))
-    train = corpus.docs.select("tfidf").repartition(parts)
+    n_docs = int(corpus.docs.agg(F.sum("multiplicity")).first()[0] or 0)
+    copies = F.explode(F.array_repeat(F.lit(0), F.col("multiplicity").cast("int")))
+    train = corpus.docs.select("tfidf", copies).select("tfidf").repartition(max(1, -(-n_docs // DOCS_PER_PARTITION)))
     lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer=optimizer, featuresCol="tfidf", checkpointInterval=10)
     model = lda.fit(train)
     model.setFeaturesCol("tfidf")

@@ -149,6 +149,10 @@ def refresh_features(spark: SparkSession, paths: StorePaths, buckets: list[int])
     dated = materialize(feature_rows(store))
     for df, path in ((dated, paths.dated), (dated.drop("year"), paths.undated)):
         df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+        # A bucket without rows left is not overwritten by the line above.
+        filled = {r["bucket"] for r in df.select("bucket").distinct().collect()}
+        for bucket in sorted(set(buckets) - filled):
+            df.drop("bucket").limit(0).write.mode("overwrite").parquet(f"{path}/bucket={bucket}")
 
 
 def merge_delivery(spark: SparkSession, paths: StorePaths, files: DataFrame, refresh: bool = True) -> list[int]:

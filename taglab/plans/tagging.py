@@ -51,9 +51,9 @@ SELECT CAST(row_number() OVER (ORDER BY n DESC, term) - 1 AS INTEGER) AS term_id
 
 
 def tag_idf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """IDF of every vocabulary tag: ln((N + 1) / (doc_freq + 1))."""
+    """IDF of every leading tag: ln((N + 1) / (doc_freq + 1))."""
     docs = _docs(spark, data_dir)
-    return TM.inverse_document_frequency(docs, TM.build_vocabulary(docs))
+    return TM.inverse_document_frequency(docs, TM.document_frequencies(docs))
 
 
 TAG_IDF_SQL = f"""
@@ -66,7 +66,7 @@ SELECT term, doc_freq, ln(((SELECT count(*) FROM docs) + 1.0) / (doc_freq + 1.0)
 def tag_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF weight of each distinct leading tag of each clean row."""
     docs = _docs(spark, data_dir)
-    idf = TM.inverse_document_frequency(docs, TM.build_vocabulary(docs))
+    idf = TM.inverse_document_frequency(docs, TM.document_frequencies(docs))
     return TM.tfidf(docs, idf)
 
 

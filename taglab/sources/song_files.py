@@ -85,22 +85,29 @@ class _Malformed(Exception):
 def _number(v) -> float:
     if isinstance(v, bool) or not isinstance(v, (int, float)):
         raise _Malformed
-    return float(v)
+    try:
+        return float(v)
+    except OverflowError:  # an integer beyond the range of a double
+        raise _Malformed from None
 
 
 def _integer(v) -> int:
     if isinstance(v, bool):
         raise _Malformed
-    if isinstance(v, int):
-        return v
     if isinstance(v, float) and math.isfinite(v) and v.is_integer():
-        return int(v)
-    raise _Malformed
+        v = int(v)
+    if not isinstance(v, int) or not -(2**63) <= v < 2**63:
+        raise _Malformed
+    return v
 
 
 def _text(v) -> str:
     if not isinstance(v, str):
         raise _Malformed
+    try:
+        v.encode()
+    except UnicodeEncodeError:  # half of a surrogate pair
+        raise _Malformed from None
     return v
 
 
