@@ -176,16 +176,26 @@ def full_sets(docs: DataFrame, nodes: DataFrame, frequent: np.ndarray, percent:
     return sets.join(nodes.select("node"), "node", "left_semi").dropDuplicates(["node"])
 
 
-def search_overlaps(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
-    """The component (smallest position) of each set, linking those with a Jaccard similarity of ``percent`` or more."""
-    n, sizes = len(sets), np.array([len(s) for s in sets], np.int64)
-    root = np.arange(n)
-    owner, flat = np.repeat(np.arange(n), sizes), np.concatenate([*sets, np.empty(0, np.int64)])
-    _, term, frequency = np.unique(flat, return_inverse=True, return_counts=True)
+def search_overlaps(flat: np.ndarray, sizes: np.ndarray, percent: int = PERCENT) -> np.ndarray:
+    """The component (smallest position) of each set, linking those with a Jaccard similarity of ``percent`` or more.
+
+    ``flat`` holds the shingles of all sets, one set after the other.
+    """
+    n, root = len(sizes), np.arange(len(sizes))
+    order = np.argsort(flat, kind="stable")
+    flat = flat[order]
+    new = np.concatenate([np.ones(min(1, len(flat)), bool), flat[1:] != flat[:-1]])
+    del flat
+    lists = np.cumsum(new, dtype=np.int32) - np.int32(1)  # the inverted list of each posting
+    starts = np.append(np.flatnonzero(new), len(new))
+    frequency = np.diff(starts)
+    term = np.empty(len(order), np.int32)
+    term[order] = lists
+    postings = np.repeat(np.arange(n, dtype=np.int32), sizes)[order]
+    del order, new
+    keys = lists * np.int64(n) + postings  # sorted: by list, then by set
+    del lists
     ends = np.cumsum(sizes)
-    order = np.argsort(term, kind="stable")
-    postings, starts = owner[order], np.concatenate([[0], np.cumsum(frequency)])
-    keys = term[order] * n + postings  # sorted: by list, then by set
     for q in range(n):
         mine = term[ends[q] - sizes[q] : ends[q]]
         mine = mine[frequency[mine] > 1]
@@ -202,7 +212,7 @@ def search_overlaps(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarra
         step, most = 16, max(1, PROBES // max(long, 1))
         while len(found):
             some, found, step = found[:step], found[step:], min(step * 2, most)
-            probes = (probed[:, None] * n + some).ravel()
+            probes = (probed[:, None] * np.int64(n) + some).ravel()
             hits = (keys[np.minimum(np.searchsorted(keys, probes), len(keys) - 1)] == probes).reshape(len(probed), len(some)).sum(0)
             overlap = counts[some] + hits
             linked = some[100 * overlap >= percent * (sizes[q] + sizes[some] - overlap)]
@@ -219,8 +229,9 @@ def link_groups(members: DataFrame, percent: int) -> DataFrame:
     def run(group: pa.Table) -> pa.Table:
         nodes, at = np.unique(group["node"].to_numpy(), return_index=True)
         lists = group["shingles"].take(pa.array(at)).combine_chunks()
-        flat, ends = lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())
-        root = search_overlaps(np.split(flat, ends[:-1]), percent)
+        flat, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
+        del group, lists
+        root = search_overlaps(flat, sizes, percent)
         linked = np.flatnonzero(root != np.arange(len(root)))
         return pa.table({"a": nodes[linked], "b": nodes[root[linked]]})
 
