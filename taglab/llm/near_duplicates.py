@@ -4,8 +4,8 @@
    shingles in a fixed global order (frequent ones last, else by hash).  Similar
    sets must meet in a known number of prefix shingles, so nodes that share fewer
    with any other have no partner and are done.
-2. The nodes left are clustered by common prefix shingles.  Linked nodes are
-   always in one cluster.
+2. The nodes left are clustered by their least common shingles: of these, linked
+   nodes always share one.  How common a shingle is gets counted over all nodes.
 3. Inside a cluster every set searches for those that reach the required overlap
    T (DivideSkip): the short inverted lists are merged, and what occurs often
    enough there is looked up in the L longest lists by binary search.  Sets that
@@ -16,6 +16,8 @@
 
 from __future__ import annotations
 
+import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,6 +38,8 @@ FREQUENT_KEPT = 200_000
 BLOCK = 4_096  # nodes searched together
 PROBES = 1_000_000  # binary searches at once
 BITS = 26  # size of the filter for texts that are read again: 8 MB
+COUNTERS = 1 << 24  # counters for common shingles, one byte each in the finished table
+COUNTERS_TOGETHER = 1 << 12
 
 
 def shingle_set(hashes: np.ndarray) -> np.ndarray:
@@ -146,8 +150,8 @@ def nodes_with_partners(documents: DataFrame, frequent: np.ndarray, percent: int
     )
 
 
-def full_sets(docs: DataFrame, nodes: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame:
-    """node, shingles and prefix of ``nodes``, from their texts.
+def full_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """node and shingles of ``nodes``, from their texts.
 
     Other texts are passed over by a filter of fixed size; what slips through
     goes in the join with ``nodes``.
@@ -158,8 +162,7 @@ def full_sets(docs: DataFrame, nodes: DataFrame, frequent: np.ndarray, percent:
     bits = np.zeros((1 << BITS) // 8, np.uint8)
     for r in rows:
         bits[(r["bucket"] - 1) * 4096 : r["bucket"] * 4096] = np.frombuffer(r["bits"], np.uint8)
-    spark = docs.sparkSession
-    wanted, last = spark.sparkContext.broadcast(bits), spark.sparkContext.broadcast(frequent)
+    wanted = docs.sparkSession.sparkContext.broadcast(bits)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -168,14 +171,60 @@ def full_sets(docs: DataFrame, nodes: DataFrame, frequent: np.ndarray, percent:
             batch = batch.filter(pa.array((wanted.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)))
             for i in range(0, len(batch), 250):
                 sets = _sets(batch["text"].slice(i, 250), hashes)
-                lists = [pa.array([f(s).view(np.int64) for s in sets], pa.list_(pa.int64())) for f in (lambda s: s, lambda s: prefix(s, last.value, percent))]
-                yield pa.RecordBatch.from_arrays([pa.array(map(_node, sets), pa.int64()), *lists], ["node", "shingles", "prefix"])
+                lists = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([pa.array(map(_node, sets), pa.int64()), lists], ["node", "shingles"])
 
     texts = docs.select("text", (F.pmod(F.xxhash64("text"), F.lit(1 << BITS)) + 1).alias("spot"))
-    sets = texts.mapInArrow(run, "node long, shingles array<long>, prefix array<long>")
+    sets = texts.mapInArrow(run, "node long, shingles array<long>")
     return sets.join(nodes.select("node"), "node", "left_semi").dropDuplicates(["node"])
 
 
+def shingle_levels(sets: DataFrame) -> np.ndarray:
+    """How common shingles are in ``sets``: a level (a multiple of the count's logarithm) for each counter.
+
+    A shingle's counter is its hash modulo COUNTERS, so the table has a fixed
+    size.  Shingles that share a counter look more common than they are, which
+    may enlarge clusters but loses no link.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.uint32)
+        for batch in batches:
+            np.add.at(counts, batch["shingles"].flatten().to_numpy() & (COUNTERS - 1), np.uint32(1))
+        for part, values in enumerate(counts.reshape(-1, COUNTERS_TOGETHER)):
+            if values.any():
+                yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([zlib.compress(values.tobytes(), 1)])], ["part", "counts"])
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(COUNTERS_TOGETHER, np.int64))
+        for batch in batches:
+            for part, counts in zip(batch["part"].to_pylist(), batch["counts"].to_pylist()):
+                sums[part] += np.frombuffer(zlib.decompress(counts), np.uint32)
+        for part, values in sums.items():
+            levels = np.minimum(255, 6 * np.log2(1 + values)).astype(np.uint8)
+            yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([levels.tobytes()])], ["part", "levels"])
+
+    counted = sets.select("shingles").mapInArrow(count, "part long, counts binary")
+    table = np.zeros((COUNTERS // COUNTERS_TOGETHER, COUNTERS_TOGETHER), np.uint8)
+    for row in counted.repartition("part").mapInArrow(total, "part long, levels binary").collect():
+        table[row["part"]] = np.frombuffer(row["levels"], np.uint8)
+    return table.ravel()
+
+
+def least_common(sets: DataFrame, percent: int) -> DataFrame:
+    """node and shingle: the least common shingles of each set, so many that linked sets have one in common."""
+    levels = sets.sparkSession.sparkContext.broadcast(shingle_levels(sets))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, shingles in zip(batch["node"].to_pylist(), batch["shingles"]):
+                s = shingles.values.to_numpy()
+                s = s[np.lexsort((s, levels.value[s & (COUNTERS - 1)]))][: len(s) - least_shared(len(s), percent) + 1]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(s), node)), pa.array(s)], ["node", "shingle"])
+
+    return sets.select("node", "shingles").mapInArrow(run, "node long, shingle long")
+
+
 def search_overlaps(flat: np.ndarray, sizes: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     """The component (smallest position) of each set, linking those with a Jaccard similarity of ``percent`` or more.
 
@@ -240,7 +289,7 @@ def link_groups(members: DataFrame, percent: int) -> DataFrame:
 
 def similar_sets(sets: DataFrame, percent: int, block: int = BLOCK) -> DataFrame:
     """Links (a, b) between the nodes of ``sets`` that connect all similar ones."""
-    prefixes = sets.select("node", F.explode("prefix").alias("shingle"))
+    prefixes = least_common(sets, percent)
     lowest = prefixes.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     clusters = components(prefixes.join(lowest, "shingle").select(F.col("node").alias("a"), F.col("low").alias("b")))
     sizes = clusters.groupBy("component").agg(F.count("*").alias("size"))
@@ -284,7 +333,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     frequent = frequent_shingles(docs)
     documents = written(document_nodes(docs, frequent, percent), "document-nodes")
     nodes = written(nodes_with_partners(documents, frequent, percent), "partner-nodes")
-    sets = written(full_sets(docs, nodes, frequent, percent), "partner-sets")
+    sets = written(full_sets(docs, nodes), "partner-sets")
     groups = components(similar_sets(sets, percent))
     rows = documents.select("doc_id", "n_shingles", "node").join(groups, "node", "left").withColumn("root", F.coalesce("component", "node"))
     first = rows.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("first"))
