@@ -204,5 +204,6 @@ def label_new_tracks_with_saved_topics(spark: SparkSession, data_dir: str) -> Da
     write_table(label_with_saved_topics(spark, paths, clean), f"{root}/new_labels")
     labelled = spark.read.parquet(f"{root}/new_labels")
     cols = [c for c in prepared_columns() if c != "year"]
-    write_table(C.derive_features(labelled).select(*cols, "topic", "genre"), paths.labelled, mode="append")
+    write_table(C.derive_features(labelled).select(*cols, "genre"), paths.labelled, mode="append")
+    write_table(labelled.select("track_id", "topic", "genre"), paths.row_topics, mode="append")
     return labelled.select("path", "track_id", F.col("topic").cast("int"), "genre")

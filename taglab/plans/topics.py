@@ -71,6 +71,10 @@ class LabelPaths:
     def labelled(self) -> str:
         return f"{self.root}/labelled"
 
+    @property
+    def row_topics(self) -> str:
+        return f"{self.root}/row_topics"
+
 
 def fit_corpus(spark: SparkSession, clean: DataFrame, root: str, mode: str = "error") -> TP.Corpus:
     """Vocabulary and IDF of the clean rows' leading tags, written under ``root``, and the corpus."""
@@ -116,18 +120,19 @@ def run_labelling(
     labels = spark.read.parquet(paths.mixtures).select("tokens", "topic", "genre")
     rows = clean.withColumn("tokens", F.slice("artist_terms", 1, 5))
     labelled = rows.join(broadcast_if_small(labels, L.TAG_LIST_LIMIT), "tokens", "left")
-    write_table(labelled.select(*cols, "topic", "genre"), paths.labelled, mode)
+    write_table(labelled.select(*cols, "genre"), paths.labelled, mode)
+    write_table(labelled.select("track_id", "topic", "genre"), paths.row_topics, mode)
     return paths
 
 
 def labelled_table(spark: SparkSession, paths: LabelPaths) -> DataFrame:
-    """The labelled feature table: prepared columns without year, plus topic and genre."""
+    """The labelled feature table: prepared columns without year, plus genre."""
     return spark.read.parquet(paths.labelled)
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> tuple[LabelPaths, DataFrame]:
     paths = run_labelling(spark, read_tracks(spark, data_dir), read_anchors(spark, data_dir), run_folder(spark, "label"))
-    return paths, labelled_table(spark, paths)
+    return paths, spark.read.parquet(paths.row_topics)
 
 
 def label_genres_by_topics(spark: SparkSession, data_dir: str) -> DataFrame:

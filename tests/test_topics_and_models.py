@@ -46,15 +46,17 @@ def test_mixtures_sum_to_one_and_label_rows(spark, labelled, sf01):
         total = sum(r["mixture"])
         assert total == pytest.approx(1.0, abs=1e-6) or total == 0
         assert (r["topic"] is None) == (total == 0)
-    rows = spark.read.parquet(labelled.labelled)
-    assert rows.count() == topics.C.clean_tracks(read_tracks(spark, sf01)).count()
+    table = topics.labelled_table(spark, labelled)
+    assert table.columns[-1] == "genre" and not {"topic", "year"} & set(table.columns)
+    rows = spark.read.parquet(labelled.row_topics)
+    assert table.count() == rows.count() == topics.C.clean_tracks(read_tracks(spark, sf01)).count()
     names = {r["topic"]: r["name"] for r in spark.read.parquet(labelled.topic_names).collect()}
     bad = rows.where(F.col("topic").isNotNull()).collect()
     assert all(names[r["topic"]] == r["genre"] for r in bad)
 
 
 def test_purity_is_above_floor(spark, labelled, sf01):
-    table = topics.labelled_table(spark, labelled)
+    table = spark.read.parquet(labelled.row_topics)
     report = topics.topic_agreement(table, read_labels(spark, sf01)).first()
     assert report["n_rows"] > 0
     assert 0.5 <= report["purity"] <= 1
@@ -64,7 +66,7 @@ def test_purity_is_above_floor(spark, labelled, sf01):
 def test_saved_model_relabels_identically(spark, labelled, sf01):
     rows = topics.C.clean_tracks(read_tracks(spark, sf01))
     relabelled = delivery.label_with_saved_topics(spark, labelled, rows).select("track_id", "topic", "genre")
-    original = topics.labelled_table(spark, labelled).select("track_id", "topic", "genre")
+    original = spark.read.parquet(labelled.row_topics)
     assert sorted(map(tuple, relabelled.collect()), key=repr) == sorted(map(tuple, original.collect()), key=repr)
 
 
