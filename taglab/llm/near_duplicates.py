@@ -37,6 +37,7 @@ FREQUENT = 4  # texts of the sample that a frequent shingle is in
 FREQUENT_KEPT = 200_000
 BLOCK = 4_096  # nodes searched together
 PROBES = 1_000_000  # binary searches at once
+PROBE_COST = 0.1  # what a binary search costs beside merging an entry of a list; a higher cost makes more lists short
 BITS = 26  # size of the filter for texts that are read again: 8 MB
 COUNTERS = 1 << 24  # counters for common shingles, one byte each in the finished table
 COUNTERS_TOGETHER = 1 << 12
@@ -253,14 +254,15 @@ def search_overlaps(flat: np.ndarray, sizes: np.ndarray, percent: int = PERCENT)
             continue
         mine = mine[np.argsort(frequency[mine], kind="stable")]
         # DivideSkip's rule for the number of long lists.
-        long = min(need - 1, int(need / (0.01 * np.log2(frequency[mine[-1]]) + 1)))
-        short, probed = mine[: len(mine) - long], mine[len(mine) - long :]
+        long = min(need - 1, int(need / (PROBE_COST * np.log2(frequency[mine[-1]]) + 1)))
+        short, probed = mine[: len(mine) - long], np.sort(mine[len(mine) - long :])
         counts = np.bincount(np.concatenate([postings[starts[t] : starts[t + 1]] for t in short]), minlength=n)
-        found = np.flatnonzero((counts >= need - long) & (root != root[q]))
+        # Sizes s and t are similar from an overlap of percent / (100 + percent) * (s + t) on.
+        found = np.flatnonzero(((100 + percent) * (counts + long) >= percent * (sizes[q] + sizes)) & (counts >= need - long) & (root != root[q]))
         found = found[np.argsort(-counts[found], kind="stable")]
         step, most = 16, max(1, PROBES // max(long, 1))
         while len(found):
-            some, found, step = found[:step], found[step:], min(step * 2, most)
+            some, found, step = np.sort(found[:step]), found[step:], min(step * 2, most)
             probes = (probed[:, None] * np.int64(n) + some).ravel()
             hits = (keys[np.minimum(np.searchsorted(keys, probes), len(keys) - 1)] == probes).reshape(len(probed), len(some)).sum(0)
             overlap = counts[some] + hits
