@@ -33,6 +33,13 @@ class Forest:
             np.minimum.at(self.parent, b, a)
 
 
+def are_stars(edges: DataFrame) -> bool:
+    """Whether every node of ``edges`` (a > b) is either the centre of a star or tied to one centre only."""
+    above = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+    ends = above.union(edges.select("b", F.lit(0), F.lit(1))).groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return ends.where("up > 0 and up + down > 1").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """node and component (the smallest node it is connected with) for every node of ``links`` (a, b).
 
@@ -42,17 +49,12 @@ def components(links: DataFrame) -> DataFrame:
     links is no burden, as only its smallest neighbour is looked up.
     """
     edges = written(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "links")
-    before = None
-    while True:
+    while not are_stars(edges):
         both = edges.union(edges.select("b", "a"))
         lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
         large = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(lowest, "a").select(F.greatest("b", "low").alias("a"), F.col("low").alias("b")).where("a != b")
         edges = written(small.union(lowest).distinct(), "links")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
     nodes = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return nodes.union(edges.select("b", "b").distinct())

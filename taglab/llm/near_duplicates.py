@@ -90,8 +90,9 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            for s in _sets(batch["text"], hashes):
-                yield pa.RecordBatch.from_arrays([pa.array(s.view(np.int64))], ["shingle"])
+            for i in range(0, len(batch), 250):
+                sets = _sets(batch["text"].slice(i, 250), hashes)
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64))], ["shingle"])
 
     sample = docs.where(F.pmod(F.xxhash64("text"), F.lit(share)) == 0).select("text").distinct()
     found = sample.mapInArrow(run, "shingle long").groupBy("shingle").count().where(F.col("count") >= FREQUENT)
@@ -308,7 +309,8 @@ def similar_sets(sets: DataFrame, percent: int, block: int = BLOCK) -> DataFrame
     large = placed.where("blocks > 1")
     everywhere = F.when(F.col("block") == 0, F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array("block"))
     first = large.withColumn("with_block", F.explode(everywhere)).withColumn("task", F.concat_ws("-", "component", "with_block"))
-    links = written(link_groups(small, percent).union(link_groups(first, percent)), "similar-links")
+    members = small.select("task", "node", "shingles").union(first.select("task", "node", "shingles"))
+    links = written(link_groups(members, percent), "similar-links")
     if not large.limit(1).count():
         return links
     # Two members of the main component need no comparison; every other node meets all blocks.
