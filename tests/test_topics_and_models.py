@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from taglab.operators import models as M
@@ -96,3 +101,33 @@ def test_split_keeps_copies_of_a_track_together(spark, labelled):
     sides = ts.rows.groupBy("track_id").agg(F.countDistinct("split").alias("n")).where("n > 1").count()
     assert sides == 0
     assert ts.n_classes == rows.select("genre").distinct().count()
+
+
+def one_setting(spec):
+    """``spec`` with only the first setting of its grid, to keep the test short."""
+    grid = spec.grid
+    return replace(spec, grid=lambda *args: grid(*args)[:1])
+
+
+def test_every_classifier_reports_both_splits(spark, labelled):
+    rows = topics.labelled_table(spark, labelled).where(F.col("genre").isNotNull())
+    floors = {"decision_tree": 0.4, "random_forest": 0.6, "logistic_regression": 0.3, "perceptron": 0.3}
+    sizes = set()
+    for spec in (training.tree_spec(), training.forest_spec(), training.logistic_spec(), training.perceptron_spec()):
+        paths = training.run_training(rows, one_setting(spec), run_folder(spark, "one-setting"))
+        report = {r["split"]: r for r in spark.read.parquet(paths.metrics).collect()}
+        assert set(report) == {"train", "test"}
+        assert report["test"]["accuracy"] >= floors[spec.name]
+        sizes.add((report["train"]["n_rows"], report["test"]["n_rows"]))
+    assert len(sizes) == 1 and sum(sizes.pop()) == rows.count()
+
+
+def test_converged_fits_share_scores_with_higher_caps(spark):
+    points = [(Vectors.dense(i % 7, i % 3), float(i % 7 > 3), i % 2) for i in range(60)]
+    train = spark.createDataFrame(points, ["features", "label", "fold"]).persist()
+    estimator = LogisticRegression(regParam=0.1)
+    grid = [{estimator.maxIter: n} for n in (100, 1, 50)]
+    evaluator = MulticlassClassificationEvaluator(metricName="f1")
+    together = M.fold_scores(train, estimator, grid, evaluator, 2)
+    alone = [M.fold_scores(train, estimator, [setting], evaluator, 2)[:, 0] for setting in grid]
+    assert together.T.tolist() == [a.tolist() for a in alone]
