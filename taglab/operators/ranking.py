@@ -74,7 +74,8 @@ def exact_quantiles(
     per range in parallel and shifted by the counts of the ranges below.
     """
     vals = long.where(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
-    counts = vals.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt"))
+    # Written once: bounds, totals and running counts all start from here.
+    counts = materialize(vals.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt")))
     fractions = [i / slices for i in range(1, slices)]
     bounds = counts.groupBy(*keys).agg(
         F.percentile_approx(value, fractions, 10000).alias("_bounds"),
