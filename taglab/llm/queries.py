@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taglab.llm import bpe, chat, embeddings, fingerprints, language, mixing, near_duplicates, quality, suffix_tree, toxicity
+from taglab.llm import (
+    bpe,
+    chat,
+    divergence,
+    embeddings,
+    fingerprints,
+    language,
+    mixing,
+    near_duplicates,
+    quality,
+    sharding,
+    suffix_tree,
+    toxicity,
+)
 
 TOXIC_FROM = 0.4  # probability from which a document counts as toxic
 CATEGORIES = ["junk", "toxic"]  # in the order of the chain
@@ -82,3 +95,16 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def speaker_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as a chat example for each of its speakers."""
     return chat.rotate_perspectives(table(spark, data_dir, "conversations"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each source differs in its words from the others of its language, and which words tell it apart."""
+    return divergence.audit_sources(table(spark, data_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of every document, all shards holding nearly the same number of bytes."""
+    sizes = sharding.document_sizes(table(spark, data_dir, "documents"))
+    return sharding.assign_shards(sizes, "doc_id", "size").select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
