@@ -1,19 +1,16 @@
 """Topic models over tag documents with ``pyspark.ml``'s LDA.
 
 Tags are artist-level, so the leading-tag documents of millions of rows
-collapse to about one distinct document per artist.  The model is fitted
-on the distinct documents: a copy of a tag list adds no evidence about
-which tags go together, and without copies a prolific artist (or a
-compilation artist holding a tenth of all rows) cannot claim a topic of
-its own.  This keeps the EM graph bounded by the number of distinct tag
-lists rather than rows, and on the delivered data it gives purer topics
-than fitting every row.  Vocabulary and IDF are still counted over all
-rows.  Mixtures are inferred once per distinct document and joined back
-to rows, so identical rows get identical mixtures.
+collapse to about one distinct document per artist.  Counts and TF-IDF
+vectors are worked out once per distinct document, with its number of
+rows; the model is fitted on all rows.  Mixtures are inferred once per
+distinct document and joined back to rows, so identical rows get
+identical mixtures.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import LDA, LDAModel, DistributedLDAModel, LocalLDAModel
@@ -63,13 +60,23 @@ def build_corpus(docs: DataFrame, vocabulary: DataFrame, idf: DataFrame, col: st
     return Corpus(scaled, terms)
 
 
-def fit_topics(corpus: Corpus, k: int = 10, max_iter: int = 50, seed: int = 1, optimizer: str = "em") -> LDAModel:
-    """LDA on the TF-IDF vectors of all documents, repeated ones included (EM checkpoints its graph every 10 iterations)."""
+def topic_partitions(n_docs: int) -> int:
+    return max(1, -(-n_docs // DOCS_PER_PARTITION))
+
+
+def fit_topics(
+    corpus: Corpus, k: int = 10, max_iter: int = 50, seed: int = 1, optimizer: str = "em", partitions: int | None = None
+) -> LDAModel:
+    """LDA on the TF-IDF vectors of all documents, repeated ones included (EM checkpoints its graph every 10 iterations).
+
+    The topics found depend on the seed and on how the documents lie in
+    ``partitions``, whose number follows their count unless given.
+    """
     spark = corpus.docs.sparkSession
     checkpoint_root(spark)
     n_docs = int(corpus.docs.agg(F.sum("multiplicity")).first()[0] or 0)
     copies = F.explode(F.array_repeat(F.lit(0), F.col("multiplicity").cast("int")))
-    train = corpus.docs.select("tfidf", copies).select("tfidf").repartition(max(1, -(-n_docs // DOCS_PER_PARTITION)))
+    train = corpus.docs.select("tfidf", copies).select("tfidf").repartition(partitions or topic_partitions(n_docs))
     lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer=optimizer, featuresCol="tfidf", checkpointInterval=10)
     model = lda.fit(train)
     model.setFeaturesCol("tfidf")
@@ -127,11 +134,41 @@ def label_documents(mixtures: DataFrame, names: DataFrame, col: str = "tokens")
     return with_topic.join(names, "topic", "left")
 
 
-def purity(rows: DataFrame, topic: str = "topic", label: str = "label") -> DataFrame:
-    """(n_rows, purity): share of rows whose label is the most common label of their topic."""
-    per = rows.groupBy(topic, label).agg(F.count(F.lit(1)).alias("_n"))
-    best = per.groupBy(topic).agg(F.max("_n").alias("_best"), F.sum("_n").alias("_tot"))
-    return best.agg(
-        F.coalesce(F.sum("_tot"), F.lit(0)).cast("bigint").alias("n_rows"),
-        F.try_divide(F.sum("_best").cast("double"), F.sum("_tot").cast("double")).alias("purity"),
+def pair_topics(shared: Sequence[Sequence[int]]) -> list[int]:
+    """The one-to-one pairing of topics that keeps most rows together: for each topic of the first fit, its partner.
+
+    ``shared[a][b]`` counts the rows with topic a in the first and b in the
+    second fit.  Partners are chosen topic by topic; of all ways to use up the
+    same set of partners only the best goes on, so k topics take 2^k * k steps.
+    """
+    best: dict[int, tuple[int, list[int]]] = {0: (0, [])}  # used partners as bits -> rows kept together, partners
+    for row in shared:
+        after: dict[int, tuple[int, list[int]]] = {}
+        for used, (total, partners) in best.items():
+            for b, n in enumerate(row):
+                if not used >> b & 1 and after.get(used | 1 << b, (-1,))[0] < total + n:
+                    after[used | 1 << b] = total + n, [*partners, b]
+        best = after
+    return max(best.values())[1]
+
+
+def topic_agreement_between(first: DataFrame, second: DataFrame, rows: DataFrame, k: int) -> DataFrame:
+    """How far two fits label the same rows alike, one row for each topic of the first.
+
+    ``first`` and ``second`` hold (tokens, topic, genre) per distinct document,
+    ``rows`` its ``multiplicity``.  See ``plans.topics.topic_stability`` for the
+    columns.
+    """
+    spark = rows.sparkSession
+    other = second.select("tokens", F.col("topic").alias("_topic"), F.col("genre").alias("_genre"))
+    both = first.join(other, "tokens").join(rows, "tokens").where("topic IS NOT NULL AND _topic IS NOT NULL")
+    counts = both.groupBy("topic", "_topic").agg(
+        F.sum("multiplicity").cast("bigint").alias("n"), F.sum(F.when(F.col("genre") == F.col("_genre"), F.col("multiplicity")).otherwise(0)).cast("bigint").alias("same")
     )
+    shared, same_genre = [[0] * k for _ in range(k)], [0] * k
+    for r in counts.collect():  # at most k * k rows
+        shared[r["topic"]][r["_topic"]] = r["n"]
+        same_genre[r["topic"]] += r["same"]
+    table = [(a, b, sum(shared[a]), shared[a][b], same_genre[a]) for a, b in enumerate(pair_topics(shared))]
+    found = spark.createDataFrame(table, "topic int, matched_topic int, n_rows bigint, n_same bigint, n_same_genre bigint")
+    return found.withColumn("agreement", F.try_divide(F.col("n_same").cast("double"), F.col("n_rows").cast("double")))

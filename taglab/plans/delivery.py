@@ -17,6 +17,7 @@ from taglab.schema import TRACK_COLUMNS, prepared_columns
 from taglab.session import broadcast_if_small, materialize, run_folder
 from taglab.sources import read_tracks, table_path, write_table
 from taglab.sources import song_files as SF
+from taglab.sources.library import Library, create_library
 
 
 def read_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,76 +107,46 @@ def song_file_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class StorePaths:
-    root: str
-
-    @property
-    def tracks(self) -> str:
-        return f"{self.root}/tracks"
+# Tables derived from the track table, and how a track's rows in them are made from its raw rows.
+FEATURE_TABLES = {"features_dated": C.prepare_features, "features": lambda rows: C.undated(C.prepare_features(rows))}
+LABELLED = "labelled"
+QUARANTINE = "quarantine"
 
-    @property
-    def dated(self) -> str:
-        return f"{self.root}/features_dated"
-
-    @property
-    def undated(self) -> str:
-        return f"{self.root}/features"
 
+def create_track_library(tracks: DataFrame, root: str, features: bool = True, buckets: int | None = None) -> Library:
+    """A library of the track table and (unless ``features`` is false) its dated and undated feature tables."""
+    tables = {MG.TRACKS: ("track_id", MG.with_source(tracks))}
+    if features:
+        tables |= {name: ("track_id", derive(tracks)) for name, derive in FEATURE_TABLES.items()}
+    return create_library(tracks.sparkSession, root, tables, buckets)
 
-def feature_rows(tracks: DataFrame) -> DataFrame:
-    """Prepared (dated) rows with the track bucket, from store rows."""
-    return C.prepare_features(tracks.select(*TRACK_COLUMNS)).withColumn("bucket", MG.track_bucket("track_id"))
 
+def merge_delivery(library: Library, files: DataFrame) -> bool:
+    """Merge the newest versions of a delivery into the track table and the feature tables that the library has.
 
-def create_store(tracks: DataFrame, root: str, features: bool = True) -> StorePaths:
-    """Create the bucketed track store and (unless ``features`` is false) its dated and undated feature tables."""
-    spark = tracks.sparkSession
-    paths = StorePaths(root)
-    MG.create_track_store(tracks, paths.tracks)
-    if not features:
-        return paths
-    store = MG.read_track_store(spark, paths.tracks)
-    feature_rows(store).write.mode("error").partitionBy("bucket").parquet(paths.dated)
-    spark.read.parquet(paths.dated).drop("year").write.mode("error").partitionBy("bucket").parquet(paths.undated)
-    return paths
-
-
-def refresh_features(spark: SparkSession, paths: StorePaths, buckets: list[int]) -> None:
-    """Recompute the dated and undated feature rows of the given buckets and replace them in place."""
-    if not buckets:
-        return
-    store = MG.read_track_store(spark, paths.tracks).where(F.col("bucket").isin(buckets))
-    dated = materialize(feature_rows(store))
-    for df, path in ((dated, paths.dated), (dated.drop("year"), paths.undated)):
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
-        # A bucket without rows left is not overwritten by the line above.
-        filled = {r["bucket"] for r in df.select("bucket").distinct().collect()}
-        for bucket in sorted(set(buckets) - filled):
-            df.drop("bucket").limit(0).write.mode("overwrite").parquet(f"{path}/bucket={bucket}")
-
-
-def merge_delivery(spark: SparkSession, paths: StorePaths, files: DataFrame, refresh: bool = True) -> list[int]:
-    """Decode a delivery, merge its newest versions into the store and refresh the touched features."""
-    good = SF.good_rows(SF.decode_song_files(files), keep=("path", "modification_time"))
-    touched = MG.merge_into_store(spark, paths.tracks, good)
-    if refresh:
-        refresh_features(spark, paths, touched)
-    return touched
+    Returns whether anything changed.
+    """
+    versions = MG.newer_versions(library, SF.good_rows(SF.decode_song_files(files), keep=("path", "modification_time")))
+    if versions.isEmpty():
+        return False
+    change = library.change()
+    MG.merge_versions(change, versions, {n: derive for n, derive in FEATURE_TABLES.items() if n in change.before})
+    change.commit()
+    return True
 
 
 def upsert_song_files_into_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The track table after merging the delivery: newest version per delivered track, others unchanged."""
-    paths = create_store(read_tracks(spark, data_dir), run_folder(spark, "store"), features=False)
-    merge_delivery(spark, paths, read_delivery(spark, data_dir), refresh=False)
-    return MG.read_track_store(spark, paths.tracks).select(*TRACK_COLUMNS)
+    library = create_track_library(read_tracks(spark, data_dir), run_folder(spark, "library"), features=False)
+    merge_delivery(library, read_delivery(spark, data_dir))
+    return library.read(MG.TRACKS).select(*TRACK_COLUMNS)
 
 
 def refresh_features_after_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated feature table brought up to date after merging the delivery into the track table."""
-    paths = create_store(read_tracks(spark, data_dir), run_folder(spark, "store"))
-    merge_delivery(spark, paths, read_delivery(spark, data_dir), refresh=True)
-    return spark.read.parquet(paths.dated).select(*prepared_columns())
+    library = create_track_library(read_tracks(spark, data_dir), run_folder(spark, "library"))
+    merge_delivery(library, read_delivery(spark, data_dir))
+    return library.read("features_dated").select(*prepared_columns())
 
 
 def label_with_saved_topics(spark: SparkSession, paths: LabelPaths, rows: DataFrame) -> DataFrame:
@@ -207,3 +178,53 @@ def label_new_tracks_with_saved_topics(spark: SparkSession, data_dir: str) -> Da
     write_table(C.derive_features(labelled).select(*cols, "genre"), paths.labelled, mode="append")
     write_table(labelled.select("track_id", "topic", "genre"), paths.row_topics, mode="append")
     return labelled.select("path", "track_id", F.col("topic").cast("int"), "genre")
+
+
+def create_labelled_library(tracks: DataFrame, anchors: DataFrame, root: str, buckets: int | None = None) -> tuple[Library, LabelPaths]:
+    """Label all tracks by topics, and a library of the track, feature, labelled and quarantine tables.
+
+    The topic model, vocabulary and topic names are saved beside the library for later deliveries.
+    """
+    spark = tracks.sparkSession
+    topics = run_labelling(spark, tracks, anchors, f"{root}/topics")
+    quarantine = spark.createDataFrame([], "path string, modification_time timestamp, length long, reason string")
+    tables = {MG.TRACKS: ("track_id", MG.with_source(tracks))}
+    tables |= {name: ("track_id", derive(tracks)) for name, derive in FEATURE_TABLES.items()}
+    tables |= {LABELLED: ("track_id", spark.read.parquet(topics.labelled)), QUARANTINE: ("path", quarantine)}
+    return create_library(spark, f"{root}/library", tables, buckets), topics
+
+
+def process_delivery(library: Library, topics: LabelPaths, files: DataFrame) -> bool:
+    """Bring every table of a labelled library up to date with a delivery, in one step.
+
+    Bad files go to the quarantine table with a reason.  The newest version of
+    each delivered track replaces its rows in the track table, both feature
+    tables and the labelled table, where it gets its genre from the saved topic
+    model.  All tables change together; a run that dies leaves the old state,
+    and can be repeated.  Returns whether anything changed: a delivery that was
+    processed before changes nothing.
+    """
+    spark = files.sparkSession
+    decoded = materialize(SF.decode_song_files(files))
+    versions = MG.newer_versions(library, SF.good_rows(decoded, keep=("path", "modification_time")))
+    known = library.read(QUARANTINE).select("path", "modification_time")
+    bad = materialize(SF.quarantined(decoded).join(known, ["path", "modification_time"], "left_anti"))
+    change = library.change()
+    if not bad.isEmpty():
+        change.replace(QUARANTINE, bad.select("path"), bad)
+    if not versions.isEmpty():
+
+        def labelled(rows: DataFrame) -> DataFrame:
+            return label_with_saved_topics(spark, topics, FEATURE_TABLES["features"](rows))
+
+        MG.merge_versions(change, versions, {**FEATURE_TABLES, LABELLED: labelled})
+    change.commit()
+    return change.after != change.before
+
+
+def process_song_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled feature table after a delivery: new and replaced tracks labelled by the topics saved before it."""
+    root = run_folder(spark, "process-delivery")
+    library, topics = create_labelled_library(read_tracks(spark, data_dir), read_anchors(spark, data_dir), root)
+    process_delivery(library, topics, read_delivery(spark, data_dir))
+    return library.read(LABELLED).select(*[c for c in prepared_columns() if c != "year"], "genre")

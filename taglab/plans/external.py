@@ -12,13 +12,23 @@ from taglab.operators.profile import to_long
 from taglab.operators.ranking import exact_quantiles
 from taglab.plans.sql import PREPARED_CTE, SINGLE_LABEL_CTE
 from taglab.plans.tagging import ANCHOR_ROWS_CTE, anchor_labelled_rows, read_anchors
-from taglab.sources import read_table, read_tracks, table_path
+from taglab.sources import read_label_file, read_table, read_tracks, table_path, write_table
 
 
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, "genre_labels")).select("track_id", "genre")
 
 
+def import_labels(spark: SparkSession, path: str, root: str) -> str:
+    """Import label files into the table ``<root>/genre_labels``, and lines that are no records into ``<root>/rejected``.
+
+    Text stays exactly as delivered; later jobs ignore case and space around it.
+    """
+    labels, rejected = read_label_file(spark, path)
+    write_table(rejected, f"{root}/rejected")
+    return write_table(labels, f"{root}/genre_labels")
+
+
 def attach_external_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inner join of raw tracks and external labels on track id; repeats on either side multiply."""
     tracks = read_tracks(spark, data_dir).select("track_id", "artist_id", "title", "year")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taglab import functions as tf
@@ -164,8 +164,8 @@ FROM (SELECT DISTINCT topic FROM cnt) t LEFT JOIN best b ON t.topic IS NOT DISTI
 """
 
 
-def genre_word_counts(labelled: DataFrame, max_words: int = 2000, stop_words: tuple[str, ...] = ()) -> DataFrame:
-    """(genre, word, n, rank): word frequencies per genre from the normalised tags of labelled rows.
+def word_counts(labelled: DataFrame, stop_words: tuple[str, ...] = ()) -> DataFrame:
+    """(genre, word, n): how often each word occurs in the normalised tags of a genre's rows.
 
     Tags are split at white space; rows are first collapsed to distinct
     tag lists with a multiplicity so the explode runs once per list.
@@ -176,17 +176,63 @@ def genre_word_counts(labelled: DataFrame, max_words: int = 2000, stop_words: tu
     )
     if stop_words:
         words = words.where(~F.col("word").isin(list(stop_words)))
-    counts = words.groupBy("genre", "word").agg(F.sum("_m").cast("bigint").alias("n"))
-    ranked = ordinal(counts, ["genre"], [F.col("n").desc(), F.col("word").asc()], out="_pos")
+    return words.groupBy("genre", "word").agg(F.sum("_m").cast("bigint").alias("n"))
+
+
+def genre_word_counts(labelled: DataFrame, max_words: int = 2000, stop_words: tuple[str, ...] = ()) -> DataFrame:
+    """(genre, word, n, rank): the most frequent words of each genre."""
+    ranked = ordinal(word_counts(labelled, stop_words), ["genre"], [F.col("n").desc(), F.col("word").asc()], out="_pos")
     ranked = ranked.withColumn("rank", (F.col("_pos") + 1).cast("int")).where(F.col("rank") <= max_words)
     return ranked.select("genre", "word", "n", "rank")
 
 
+def telling_words(counts: DataFrame) -> DataFrame:
+    """(genre, word, n, score): by how much a word sets a genre apart from the others.
+
+    The score is the difference of the word's log-odds in the genre and in all
+    other genres, in standard deviations.  Both odds are drawn towards the
+    word's odds in all genres together, so that rare words need more evidence.
+    It is positive when the word is more frequent in the genre than elsewhere,
+    and NULL when there is only one word.
+    """
+    genres = counts.groupBy("genre").agg(F.sum("n").alias("in_genre"))
+    everything = Window.partitionBy(F.lit(0))  # over one row for each genre
+    genres = F.broadcast(genres.withColumn("in_all", F.sum("in_genre").over(everything)))
+    rows = counts.withColumn("of_word", F.sum("n").over(Window.partitionBy("word"))).join(genres, "genre")
+    n, m, prior = F.col("n"), F.col("of_word") - F.col("n"), F.col("of_word")
+
+    def log_odds(count: Column, total: Column) -> Column:
+        return F.ln(F.try_divide(count + prior, total + F.col("in_all") - count - prior))
+
+    difference = log_odds(n, F.col("in_genre")) - log_odds(m, F.col("in_all") - F.col("in_genre"))
+    deviation = F.sqrt(1 / (n + prior) + 1 / (m + prior))
+    return rows.select("genre", "word", "n", (difference / deviation).alias("score"))
+
+
+def anchor_labelled_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean tracks with the genre whose anchor terms weigh most among their leading tags."""
+    clean = C.clean_tracks(read_tracks(spark, data_dir)).select("track_id", "artist_terms")
+    return anchor_labelled_rows(clean, read_anchors(spark, data_dir))
+
+
 def topic_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word frequencies per anchor genre behind the genre word clouds (top 2000 per genre)."""
-    clean = C.clean_tracks(read_tracks(spark, data_dir)).select("track_id", "artist_terms")
-    labelled = anchor_labelled_rows(clean, read_anchors(spark, data_dir))
-    return genre_word_counts(labelled)
+    return genre_word_counts(anchor_labelled_tracks(spark, data_dir))
+
+
+def genre_telling_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each word tells an anchor genre from the others, where counts only show what is common everywhere."""
+    return telling_words(word_counts(anchor_labelled_tracks(spark, data_dir)))
+
+
+GENRE_TELLING_WORDS_SQL = f"""
+WITH {ANCHOR_ROWS_CTE},
+words AS (SELECT b.genre, unnest(string_split_regex(tag, '\\s+')) AS word FROM row_tags JOIN best b USING (rid)),
+counts AS (SELECT genre, word, count(*) AS n FROM words WHERE word <> '' GROUP BY genre, word),
+c AS (SELECT *, sum(n) OVER (PARTITION BY word) AS a, sum(n) OVER (PARTITION BY genre) AS gn, sum(n) OVER () AS t FROM counts),
+o AS (SELECT *, (n + a) / nullif(gn + t - n - a, 0) AS inside, (a - n + a) / nullif(t - gn + t - a + n - a, 0) AS outside FROM c)
+SELECT genre, word, n, (ln(inside) - ln(outside)) / sqrt(1 / (n + a) + 1 / (a - n + a)) AS score FROM o
+"""
 
 
 TOPIC_WORD_COUNTS_SQL = f"""

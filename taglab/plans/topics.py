@@ -206,3 +206,35 @@ def compare_topics_with_external_labels(spark: SparkSession, data_dir: str) -> D
     """Purity and name agreement of topic genres against the external labels."""
     _, labelled = _labelled(spark, data_dir)
     return topic_agreement(labelled, read_labels(spark, data_dir))
+
+
+def topic_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far topic labels agree between two fits of the same documents that differ only in their partitioning.
+
+    One row per topic of the first fit: its genre name, the topic of the second
+    fit paired with it and that one's name, the rows in it (n_rows), those whose
+    second topic is the partner (n_same), those with the same genre name in
+    both fits (n_same_genre), and agreement, n_same as a share of n_rows.
+    """
+    root = run_folder(spark, "stability")
+    corpus = fit_corpus(spark, C.clean_tracks(read_tracks(spark, data_dir)), root)
+    vocab, anchors = spark.read.parquet(f"{root}/vocabulary"), read_anchors(spark, data_dir)
+    corpus.docs.persist()
+    try:
+        usual = TP.topic_partitions(int(corpus.docs.agg(F.sum("multiplicity")).first()[0] or 0))
+        for fit, partitions in (("first", usual), ("second", 2 * usual + 1)):
+            model = TP.fit_topics(corpus, TOPICS, MAX_ITER, SEED, partitions=partitions)
+            names = L.name_by_anchors(TP.topic_term_matrix(model, corpus.vocabulary, vocab), anchors, "topic")
+            write_table(names, f"{root}/{fit}/names")
+            names = spark.read.parquet(f"{root}/{fit}/names")
+            write_table(TP.label_documents(TP.infer_mixtures(model, corpus), names), f"{root}/{fit}/labels")
+        first, second = (spark.read.parquet(f"{root}/{fit}/labels") for fit in ("first", "second"))
+        found = TP.topic_agreement_between(first, second, corpus.docs.select("tokens", "multiplicity"), TOPICS)
+    finally:
+        corpus.docs.unpersist()
+    names = [
+        spark.read.parquet(f"{root}/{fit}/names").select(F.col("topic").cast("int").alias(topic), F.col("name").alias(genre))
+        for fit, topic, genre in (("first", "topic", "genre"), ("second", "matched_topic", "matched_genre"))
+    ]
+    found = found.join(names[0], "topic", "left").join(names[1], "matched_topic", "left")
+    return found.select("topic", "genre", "matched_topic", "matched_genre", "n_rows", "n_same", "n_same_genre", "agreement")

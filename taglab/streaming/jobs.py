@@ -27,6 +27,7 @@ from taglab.operators import profile as P
 from taglab.plans.training import SavedClassifier
 from taglab.schema import SCALAR_COLUMNS, SONG_FILE_SCHEMA, TRACK_COLUMNS
 from taglab.sources import song_files as SF
+from taglab.sources.library import Library
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -76,10 +77,8 @@ def read_ingested(spark: SparkSession, out_root: str) -> DataFrame:
     )
 
 
-def start_upsert(
-    spark: SparkSession, landing: str, store_tracks: str, quarantine_root: str, checkpoint: str, trigger: dict = AVAILABLE_NOW
-) -> StreamingQuery:
-    """Merge each batch's newest track versions into the bucketed track store; quarantine bad files.
+def start_upsert(library: Library, landing: str, quarantine_root: str, checkpoint: str, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+    """Merge each batch's newest track versions into the library's track table; quarantine bad files.
 
     A late file older than the version already merged never overwrites it,
     so arrival order does not matter.
@@ -88,13 +87,17 @@ def start_upsert(
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            good = SF.good_rows(batch, keep=("path", "modification_time"))
-            MG.merge_into_store(batch.sparkSession, store_tracks, good)
+            here = Library(batch.sparkSession, library.root)
+            versions = MG.newer_versions(here, SF.good_rows(batch, keep=("path", "modification_time")))
+            if not versions.isEmpty():
+                change = here.change()
+                MG.merge_versions(change, versions, {})
+                change.commit()
             SF.quarantined(batch).write.mode("overwrite").parquet(_batch_folder(quarantine_root, batch_id))
         finally:
             batch.unpersist()
 
-    return _start(SF.decode_song_files(song_file_stream(spark, landing)), merge_batch, checkpoint, trigger)
+    return _start(SF.decode_song_files(song_file_stream(library.spark, landing)), merge_batch, checkpoint, trigger)
 
 
 def start_daily_deliveries(

@@ -128,20 +128,20 @@ def test_refresh_equals_preparing_the_merged_table(spark, sf01):
 
 def test_merge_is_idempotent_and_late_older_files_lose(spark, sf001):
     tracks = spark.read.parquet(os.path.join(sf001, "tracks.parquet"))
-    paths = D.create_store(tracks, run_folder(spark, "store-test"))
+    library = D.create_track_library(tracks, run_folder(spark, "merge-test"), buckets=8)
     files = D.read_delivery(spark, sf001)
-    D.merge_delivery(spark, paths, files)
-    first = normalized(MG.read_track_store(spark, paths.tracks).select(*TRACK_COLUMNS).collect())
-    D.merge_delivery(spark, paths, files)
-    assert normalized(MG.read_track_store(spark, paths.tracks).select(*TRACK_COLUMNS).collect()) == first
+    assert D.merge_delivery(library, files)
+    first = normalized(library.read(MG.TRACKS).select(*TRACK_COLUMNS).collect())
+    assert not D.merge_delivery(library, files)
+    assert normalized(library.read(MG.TRACKS).select(*TRACK_COLUMNS).collect()) == first
     # An older copy of a delivered file arriving later must not replace the newer version.
     good = SF.good_rows(SF.decode_song_files(files), keep=("path", "modification_time"))
     one = MG.latest_files(good).orderBy("track_id").first()
     late = files.where(F.col("path") == one["path"]).withColumn(
         "modification_time", F.col("modification_time") - F.expr("INTERVAL 400 DAYS")
     ).withColumn("path", F.lit("/landing/songs/late/older.json"))
-    D.merge_delivery(spark, paths, late)
-    assert normalized(MG.read_track_store(spark, paths.tracks).select(*TRACK_COLUMNS).collect()) == first
+    assert not D.merge_delivery(library, late)
+    assert normalized(library.read(MG.TRACKS).select(*TRACK_COLUMNS).collect()) == first
 
 
 @pytest.mark.parametrize("tables", ["sf01", "odd"])
