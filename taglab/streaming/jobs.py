@@ -77,6 +77,20 @@ def read_ingested(spark: SparkSession, out_root: str) -> DataFrame:
     )
 
 
+def read_quarantined(spark: SparkSession, out_root: str) -> DataFrame:
+    """(delivery_day, path, modification_time, length, reason) of the files that the ingest stream has quarantined.
+
+    The delivery day comes from the first folder that is named as a date and
+    lies directly in a folder named delivery; it is NULL without one.  A
+    replayed batch overwrites its own folder, so restarts repeat no file.
+    """
+    columns = "path string, modification_time timestamp, length long, reason string"
+    bad = spark.read.schema(f"{columns}, batch long").parquet(f"{out_root}/quarantine")
+    named = F.regexp_extract_all("path", F.lit(r"(?:^|/)delivery/(\d{4}-\d{2}-\d{2})(?=/)"), F.lit(1))
+    days = F.filter(F.transform(named, lambda day: day.try_cast("date")), lambda day: day.isNotNull())
+    return bad.select(F.get(days, F.lit(0)).alias("delivery_day"), "path", "modification_time", "length", "reason")
+
+
 def start_upsert(library: Library, landing: str, quarantine_root: str, checkpoint: str, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Merge each batch's newest track versions into the library's track table; quarantine bad files.
 
