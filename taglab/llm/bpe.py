@@ -3,7 +3,9 @@
 Texts are cut at white space; each distinct piece of a task is encoded once.
 The merges of all new words run together: their symbols lie in one flat array,
 and every round looks up all neighbouring pairs by binary search over the sorted
-pair keys and merges the lowest-ranked pair of each word.
+pair keys and merges the lowest-ranked pair of each word.  Very long words, which
+would take as many rounds as they have merges, go by rank instead: every round
+merges one pair wherever it stands, and only pairs beside a merge are looked up.
 
 The vocabulary file is a ``tokenizers`` JSON file with normalizer NFC, white
 space to blanks, lower case, and an end-of-word suffix.
@@ -11,6 +13,7 @@ space to blanks, lower case, and an end-of-word suffix.
 
 from __future__ import annotations
 
+import heapq
 import json
 import os
 from collections.abc import Iterator
@@ -23,6 +26,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+LONG_WORD = 256  # bytes from which a word is merged by rank
 SPACE = regex.compile(r"\p{White_Space}+")
 # str.split() also cuts at these four, which are no white space in Unicode.
 SEPARATORS = regex.compile("[\x1c-\x1f]")
@@ -71,8 +75,78 @@ class Vocabulary:
         )
 
 
-def merge_words(words: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+def merge_by_rank(words: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """The same as ``merge_words``, in time that hardly grows faster than the words' length.
+
+    Symbols are linked to their neighbours, and a queue holds the places of
+    each pair by rank.  A merge only touches the pairs beside it.
+    """
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    raw, n, size = np.frombuffer(b"".join(words), np.uint8), int(lengths.sum()), len(vocabulary.tokens)
+    ends = np.cumsum(lengths) - 1
+    symbols = np.append(vocabulary.first[raw], -size * size)  # place n stands for no neighbour
+    symbols[ends] = vocabulary.last[raw[ends]]
+    following, before = np.arange(1, n + 2), np.arange(-1, n)
+    following[ends], before[ends - lengths + 1] = n, n
+    by_rank = np.argsort(vocabulary.ranks)
+    waiting: dict[int, list[np.ndarray]] = {}
+    queue: list[int] = []
+
+    def look_up(places: np.ndarray) -> None:
+        """Queue those places that begin a known pair."""
+        keys = symbols[places] * size + symbols[following[places]]
+        at = np.minimum(np.searchsorted(vocabulary.pairs, keys), len(vocabulary.pairs) - 1)
+        hit = vocabulary.pairs[at] == keys
+        places, ranks = places[hit], vocabulary.ranks[at[hit]]
+        order = np.argsort(ranks, kind="stable")
+        places, ranks = places[order], ranks[order]
+        starts = np.flatnonzero(np.diff(ranks, prepend=-1)).tolist()
+        for start, end in zip(starts, [*starts[1:], len(ranks)]):
+            rank = int(ranks[start])
+            if rank not in waiting:
+                waiting[rank] = []
+                heapq.heappush(queue, rank)
+            waiting[rank].append(places[start:end])
+
+    look_up(np.arange(n))
+    while queue:
+        rank = heapq.heappop(queue)
+        pair = by_rank[rank]
+        left = np.unique(np.concatenate(waiting.pop(rank)))
+        right = following[left]
+        same = symbols[left] * size + symbols[right] == vocabulary.pairs[pair]  # others have changed since
+        left, right = left[same], right[same]
+        # In a run such as "aaaa" pairs overlap: from the left, every second one merges.
+        place = np.arange(len(left))
+        overlaps = np.concatenate([[False], left[1:] == right[:-1]])[: len(left)]
+        chosen = (place - np.maximum.accumulate(np.where(overlaps, 0, place))) % 2 == 0
+        left, right = left[chosen], right[chosen]
+        symbols[left], symbols[right] = vocabulary.merged[pair], -1
+        following[left] = following[right]
+        before[following[left]] = left
+        beside = before[left]
+        look_up(np.unique(np.concatenate([beside[beside < n], left])))
+    kept = symbols[:n] >= 0
+    return symbols[:n][kept].astype(np.int32), np.add.reduceat(kept, ends - lengths + 1, dtype=np.int64)
+
+
+def encode_words(words: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of non-empty words: one flat array and the number of tokens of each word."""
+    long = np.fromiter((len(w) >= LONG_WORD for w in words), bool, len(words))
+    if not long.any():
+        return merge_words(words, vocabulary)
+    counts, parts = np.empty(len(words), np.int64), []
+    for chosen, merge in ((~long, merge_words), (long, merge_by_rank)):
+        ids, counts[chosen] = merge([words[i] for i in np.flatnonzero(chosen)], vocabulary)
+        parts.append(ids)
+    result = np.empty(counts.sum(), np.int32)
+    of_long = np.repeat(long, counts)
+    result[~of_long], result[of_long] = parts
+    return result, counts
+
+
+def merge_words(words: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """``encode_words`` for short words: every round merges the lowest-ranked pair of each word."""
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     raw = np.frombuffer(b"".join(words), np.uint8)
     symbols, word = vocabulary.first[raw], np.repeat(np.arange(len(words)), lengths)
@@ -150,7 +224,7 @@ class Encoder:
             found = self.words.findall(lower)
             words += [w.encode("utf-8", "replace") for w in found]
             counts.append(len(found))
-        ids, lengths = merge_words(words, self.vocabulary)
+        ids, lengths = encode_words(words, self.vocabulary)
         ends = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum(counts)]
         self.starts = np.concatenate([self.starts, self.starts[-1] + ends])
         self.ids = np.concatenate([self.ids, ids])
