@@ -52,7 +52,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], budget: float,
 
 def source_thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     """``targets`` with the full copies of every document and the position below which one more is taken."""
-    copies = F.coalesce(F.floor(F.col("target") / F.col("source_size")), F.lit(0))
+    copies = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))  # a source without words has none
     state = written(
         targets.withColumn("copies", copies)
         .withColumn("missing", F.coalesce(F.col("target") - F.col("copies") * F.col("source_size"), F.lit(0.0)))
@@ -102,7 +102,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), budget:
     taken = copies * size, one row for each input row.  NULL text has size 0,
     NULL is a source like any other, and an empty table gives no rows.  Rows
     that repeat both doc_id and text share one position, so they are taken
-    alike.  A run on the same rows takes the same documents.
+    alike.  A source without any words has target 0 and takes none.  A run on the same rows takes the same documents.
     """
     sizes = written(sized(docs), "mix-sizes")
     plan = source_thresholds(sizes, source_targets(sizes, weights, budget, most))
