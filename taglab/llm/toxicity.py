@@ -122,7 +122,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], sample_
     """
     usable = labels.select(F.col("doc_id").cast("long").alias("__id"), *categories).dropna().dropDuplicates(["__id"])
     sample = usable.orderBy(F.xxhash64("__id"), "__id").limit(sample_rows)
-    texts = docs.join(F.broadcast(sample), docs["doc_id"] == sample["__id"]).where(docs["text"].isNotNull())
+    texts = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(sample), F.col("doc_id") == F.col("__id"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
