@@ -19,6 +19,7 @@ SKETCH_SIZE = 128
 SHINGLE_WORDS = 5
 RANGE_CHARS = 8_000_000  # text in one range of ids
 ID_BINS = 65_536
+LEAST_ID = -(2**63)
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -75,15 +76,16 @@ def with_next(docs: DataFrame, range_chars: int = RANGE_CHARS) -> tuple[DataFram
     The second result is the window in which ``lead`` finds the next document.
     Ids are counted in equal bins (a bounded table), and neighbouring bins join
     into ranges of similar size, so no task sees the whole order.  NULL ids come
-    last; equal ids are ordered by a hash of their text.  After the last row
+    last; equal ids are ordered by a hash of their text.  Bins are found in double
+    precision, which keeps their order and holds ids however far apart.  After the last row
     comes the first.
     """
     least, most = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
-    least, most = (least or 0) - 1, most or 0
+    least, most = max((least or 0) - 1, LEAST_ID), most or 0
     width = (most - least) // ID_BINS + 1
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce(F.col("doc_id").cast("long"), F.lit(least)).alias("key")
-    ).withColumn("bin", F.floor((F.col("key") - least) / width))
+    ).withColumn("bin", F.floor((F.col("key").cast("double") - float(least)) / float(width)))
     bins = rows.groupBy("bin").agg(F.sum(F.length("text") + 100).alias("chars"), F.max("key").alias("top"))
     # At most ID_BINS + 1 rows: small enough for one task and for a broadcast.
     place = F.floor(F.sum("chars").over(Window.orderBy("bin")) / range_chars)
