@@ -9,60 +9,58 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 START, END = "<|im_start|>", "<|im_end|>"
 SYSTEM, NAMELESS = "system", "unknown"
-PART_TURNS = 64  # turn numbers in one example; longer dialogues go on in the next part
+OWN = f"{START}assistant\n"  # what stands before a speaker's own turns
 
 
-def header(speaker: Column, view: Column) -> Column:
-    """What stands before a turn: its role in this view, with the name of other speakers."""
-    named = F.concat(F.lit("user name="), speaker)
-    role = F.when(speaker == view, "assistant").when(speaker == SYSTEM, SYSTEM).otherwise(named)
-    return F.concat(F.lit(START), role, F.lit("\n"))
+def escaped(text: Column) -> Column:
+    """Text that can't be taken for the start or end of a turn."""
+    return F.replace(text, F.lit("<|im_"), F.lit("<\\|im_"))
 
 
-def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
+def other_header(speaker: Column) -> Column:
+    """What stands before the turns of a speaker in the views of others."""
+    name = F.translate(escaped(speaker), "\r\n", "  ")
+    return F.concat(F.lit(START), F.when(speaker == SYSTEM, SYSTEM).otherwise(F.concat(F.lit("user name="), name)), F.lit("\n"))
+
+
+def rotate_perspectives(turns: DataFrame, part_turns: int | None = None) -> DataFrame:
     """Render every dialogue (conv_id, turn, role, text) once for each speaker in it.
 
     Returns conv_id, speaker, part, n_turns, text and masks, an array of
-    (start, end) in code points of ``text``.  A dialogue is cut after every
-    ``part_turns`` turn numbers, which bounds the size of a row; the parts
-    follow each other without loss.
+    (start, end) in code points of ``text``.  Dialogues stay whole (part 0)
+    unless ``part_turns`` is given: then they are cut after every so many turn
+    numbers, and the parts follow each other without loss.
 
     Rows that repeat a turn exactly count once, and different rows with one turn
     number are ordered by speaker and text.  A NULL role is the speaker
-    "unknown", NULL text is empty, rows without a turn number form a last part
-    (NULL), and rows without conv_id form one dialogue.  A dialogue of system
-    turns only has no speakers and so no rows.
+    "unknown", NULL text is empty, rows without a turn number come first (with
+    ``part_turns``, in a part NULL of their own), and rows without conv_id form
+    one dialogue.  Marks of turns inside a text or name are escaped.  A dialogue
+    of system turns only has no speakers and so no rows.
     """
+    part = F.lit(0).cast("long") if part_turns is None else F.floor(F.col("turn") / part_turns)
     clean = turns.select(
-        "conv_id", "turn", F.coalesce("role", F.lit(NAMELESS)).alias("speaker"), F.coalesce("text", F.lit("")).alias("text")
-    ).distinct()
-    parts = clean.groupBy("conv_id", F.floor(F.col("turn") / part_turns).alias("part")).agg(
-        F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns")
-    )
-    views = clean.where(F.col("speaker") != SYSTEM).select(F.col("conv_id").alias("view_id"), F.col("speaker").alias("view")).distinct()
-    seen = parts.join(views, F.col("conv_id").eqNullSafe(F.col("view_id")))
+        "conv_id", "turn", F.coalesce("role", F.lit(NAMELESS)).alias("speaker"), escaped(F.coalesce("text", F.lit(""))).alias("text")
+    ).distinct().withColumn("part", part)
 
-    heads = F.transform("turns", lambda t: header(t["speaker"], F.col("view")))
-    pieces = F.transform("turns", lambda t, i: F.concat(F.col("heads")[i], t["text"], F.lit(END + "\n")))
+    # Where a turn lies in its speaker's view: after all earlier turns as others see them,
+    # corrected for the other header of the speaker's own ones.
+    header, spoken = F.length(other_header(F.col("speaker"))), F.length("text") + len(END)
+    dialogue = Window.partitionBy("conv_id", "part").orderBy("turn", "speaker", "text")
+    own = Window.partitionBy("conv_id", "part", "speaker").orderBy("turn", "text")
+    at = F.coalesce(F.sum(header + spoken + 1).over(dialogue.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    start = at + (F.row_number().over(own) - 1) * (len(OWN) - header) + len(OWN)
+    placed = clean.withColumn("start", start.cast("int")).withColumn("end", (F.col("start") + spoken).cast("int"))
+    parts = placed.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(F.struct("turn", "speaker", "text", "start", "end"))).alias("turns"))
 
-    def extend(state: Column, piece: Column) -> Column:
-        """Add a turn's length to the position, and its span if the view's speaker has it."""
-        end = state["at"] + piece["head"] + piece["body"]
-        span = F.array(F.struct((state["at"] + piece["head"]).alias("start"), end.alias("end")))
-        return F.struct((end + 1).alias("at"), F.when(piece["own"], F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
-
-    lengths = F.transform(
-        "turns",
-        lambda t, i: F.struct(
-            F.length(F.col("heads")[i]).alias("head"), (F.length(t["text"]) + len(END)).alias("body"), (t["speaker"] == F.col("view")).alias("own")
-        ),
-    )
-    nothing = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start:int,end:int>>)").alias("spans"))
-    return (
-        seen.withColumn("heads", heads)
-        .withColumn("masks", F.aggregate(lengths, nothing, extend, lambda s: s["spans"]))
-        .select("conv_id", F.col("view").alias("speaker"), "part", F.size("turns").cast("long").alias("n_turns"), F.array_join(pieces, "").alias("text"), "masks")
+    views = clean.where(F.col("speaker") != SYSTEM).select(F.col("conv_id").alias("view_id"), F.col("speaker").alias("view")).distinct()
+    seen = parts.join(views, F.col("conv_id").eqNullSafe(F.col("view_id")))
+    pieces = F.transform("turns", lambda t: F.concat(F.when(t["speaker"] == F.col("view"), OWN).otherwise(other_header(t["speaker"])), t["text"], F.lit(END + "\n")))
+    masks = F.transform(F.filter("turns", lambda t: t["speaker"] == F.col("view")), lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end")))
+    return seen.select(
+        "conv_id", F.col("view").alias("speaker"), "part", F.size("turns").cast("long").alias("n_turns"), F.array_join(pieces, "").alias("text"), masks.alias("masks")
     )
