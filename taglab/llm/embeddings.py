@@ -3,7 +3,8 @@
 On the unit sphere a cosine bound is a distance bound, epsilon.  The vectors are
 sorted by their cells in an epsilon grid over the leading principal directions
 and cut into intervals.  Two intervals are joined recursively, and whatever lies
-provably farther apart than epsilon is skipped.  Principal directions only steer
+provably farther apart than epsilon is skipped.  The length of what the leading
+directions leave out of a vector counts as one more coordinate.  Principal directions only steer
 the pruning: any directions give the same links.
 """
 
@@ -23,7 +24,7 @@ SAMPLE_VECTORS = 4_000  # vectors that the principal directions are taken from,
 DIRECTIONS = 8  # leading directions used for sorting and skipping
 BLOCK = 2_048  # vectors in a sorted interval
 LEAF = 256  # intervals of this size are compared directly
-SLACK = 1e-9  # more than rounding can add to a distance
+SLACK = 1e-7  # more than rounding can add to a distance
 
 
 def unit_vectors(vectors: DataFrame) -> DataFrame:
@@ -54,6 +55,15 @@ def principal_directions(units: DataFrame) -> dict[int, np.ndarray]:
     return result
 
 
+def interval_end(cells: np.ndarray) -> int:
+    """Where to end an interval of sorted cells: at the border of the widest cells in its last three quarters."""
+    differs = cells[1:] != cells[:-1]
+    level = np.where(differs.any(1), differs.argmax(1), cells.shape[1])[len(cells) // 4 :]
+    if level.min(initial=cells.shape[1]) == cells.shape[1]:
+        return len(cells)
+    return len(cells) - int(level[::-1].argmin()) - 1
+
+
 def sorted_blocks(units: DataFrame, epsilon: float) -> DataFrame:
     """Intervals of the grid order: block, size in bytes of a vector, ids, units and the bounds low and high of their coordinates."""
     directions = principal_directions(units)
@@ -65,8 +75,9 @@ def sorted_blocks(units: DataFrame, epsilon: float) -> DataFrame:
                 basis = directions.get(len(unit), np.eye(len(unit) // 8)[:, :DIRECTIONS])
                 rows.append(np.pad(np.frombuffer(unit) @ basis, (0, max(0, DIRECTIONS - basis.shape[1]))))
             at = np.array(rows).reshape(-1, DIRECTIONS)
+            left_out = np.sqrt(np.maximum(0, 1 - (at * at).sum(1)))
             cells = pa.array(np.floor(at / epsilon).astype(np.int64).tolist(), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, cells, pa.array(at.tolist(), pa.list_(pa.float64()))], [*batch.schema.names, "cell", "at"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, cells, pa.array(np.column_stack([at, left_out]).tolist(), pa.list_(pa.float64()))], [*batch.schema.names, "cell", "at"])
 
     placed = units.select("vec_id", "n", "unit").mapInArrow(place, "vec_id long, n long, unit binary, cell array<long>, at array<double>")
     order = [F.length("unit"), "cell", "vec_id"]
@@ -86,9 +97,13 @@ def sorted_blocks(units: DataFrame, epsilon: float) -> DataFrame:
 
         for batch in batches:
             for row in batch.to_pylist():
-                if waiting and (len(waiting) == BLOCK or len(waiting[0]["unit"]) != len(row["unit"])):
+                if waiting and len(waiting[0]["unit"]) != len(row["unit"]):
                     yield block(waiting)
                     waiting = []
+                elif len(waiting) == BLOCK:
+                    end = interval_end(np.array([r["cell"] for r in waiting]))
+                    yield block(waiting[:end])
+                    waiting = waiting[end:]
                 waiting.append(row)
         if waiting:
             yield block(waiting)
@@ -97,11 +112,21 @@ def sorted_blocks(units: DataFrame, epsilon: float) -> DataFrame:
     schema = pa.schema(
         {"width": pa.int64(), "ids": pa.list_(pa.int64()), "counts": pa.list_(pa.int64()), "units": pa.binary(), "at": doubles, "low": doubles, "high": doubles}
     )
-    blocks = placed.repartitionByRange(*order).sortWithinPartitions(*order).drop("cell")
+    blocks = placed.repartitionByRange(*order).sortWithinPartitions(*order)
     blocks = blocks.mapInArrow(cut, "width long, ids array<long>, counts array<long>, units binary, at array<double>, low array<double>, high array<double>")
     return written(blocks.withColumn("block", F.monotonically_increasing_id()), "vector-blocks")
 
 
+def near_intervals(blocks: DataFrame, epsilon: float) -> DataFrame:
+    """The pairs of blocks (a <= b) that may hold links; they meet in a cell of the first direction."""
+    first_cell = lambda bound, by: F.floor((F.col(bound)[0] + by) / epsilon)
+    left = blocks.select("width", F.col("block").alias("a"), F.col("low").alias("a_low"), F.col("high").alias("a_high"), F.explode(F.sequence(first_cell("low", 0), first_cell("high", 0))).alias("cell"))
+    right = blocks.select("width", F.col("block").alias("b"), F.col("low").alias("b_low"), F.col("high").alias("b_high"), F.explode(F.sequence(first_cell("low", -epsilon), first_cell("high", epsilon))).alias("cell"))
+    gaps = F.transform(F.arrays_zip("a_low", "a_high", "b_low", "b_high"), lambda x: F.greatest(F.lit(0.0), x["a_low"] - x["b_high"], x["b_low"] - x["a_high"]))
+    distance = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
+    return left.join(right, ["width", "cell"]).where((F.col("a") <= F.col("b")) & (distance <= epsilon**2 + SLACK)).select("a", "b").distinct()
+
+
 def join_intervals(a: dict, b: dict, epsilon: float, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions (i, j) of all pairs with a cosine of ``least`` or more between two sorted intervals."""
     pending = [(0, len(a["units"]), 0, len(b["units"]))]
@@ -136,13 +161,7 @@ def link_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     distinct = written(distinct, "distinct-vectors")
     blocks = sorted_blocks(distinct, epsilon)
 
-    # Interval pairs that may hold links meet in a cell of the first direction.
-    first_cell = lambda bound, by: F.floor((F.col(bound)[0] + by) / epsilon)
-    left = blocks.select("width", F.col("block").alias("a"), F.col("low").alias("a_low"), F.col("high").alias("a_high"), F.explode(F.sequence(first_cell("low", 0), first_cell("high", 0))).alias("cell"))
-    right = blocks.select("width", F.col("block").alias("b"), F.col("low").alias("b_low"), F.col("high").alias("b_high"), F.explode(F.sequence(first_cell("low", -epsilon), first_cell("high", epsilon))).alias("cell"))
-    gaps = F.transform(F.arrays_zip("a_low", "a_high", "b_low", "b_high"), lambda x: F.greatest(F.lit(0.0), x["a_low"] - x["b_high"], x["b_low"] - x["a_high"]))
-    distance = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
-    pairs = left.join(right, ["width", "cell"]).where((F.col("a") <= F.col("b")) & (distance <= epsilon**2 + SLACK)).select("a", "b").distinct()
+    pairs = near_intervals(blocks, epsilon)
     data = blocks.select("block", F.struct("ids", "counts", "units", "at").alias("data"))
     sides = pairs.withColumn("block", F.explode(F.array_distinct(F.array("a", "b")))).join(data, "block").select("a", "b", "block", "data.*")
 
