@@ -16,14 +16,12 @@
 
 from __future__ import annotations
 
-import zlib
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -41,6 +39,7 @@ PROBE_COST = 0.1  # what a binary search costs beside merging an entry of a list
 BITS = 26  # size of the filter for texts that are read again: 8 MB
 COUNTERS = 1 << 24  # counters for common shingles, one byte each in the finished table
 COUNTERS_TOGETHER = 1 << 12
+NODES_REMEMBERED = 100_000  # nodes of which a task knows that it has given out their prefix
 
 
 def shingle_set(hashes: np.ndarray) -> np.ndarray:
@@ -101,17 +100,26 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
 
 
 def document_nodes(docs: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame:
-    """doc_id, text_key, node, n_shingles and prefix of every row."""
+    """doc_id, text_key, node, n_shingles and prefix of every row.
+
+    A task gives out a node's prefix once and leaves it NULL for further copies,
+    so that a text with very many copies is no hot key.
+    """
     spread = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes, given = WordHashes(), set()
         for batch in batches:
             for i in range(0, len(batch), 250):
                 part = batch.slice(i, 250)
                 sets = _sets(part["text"], hashes)
-                prefixes = pa.array([prefix(s, spread.value, percent).view(np.int64) for s in sets], pa.list_(pa.int64()))
-                columns = [part["doc_id"], part["text_key"], pa.array(map(_node, sets), pa.int64()), pa.array(map(len, sets), pa.int64()), prefixes]
+                nodes, prefixes = [_node(s) for s in sets], []
+                for node, s in zip(nodes, sets):
+                    prefixes.append(None if node in given else prefix(s, spread.value, percent).view(np.int64))
+                    if len(given) >= NODES_REMEMBERED:
+                        given.clear()
+                    given.add(node)
+                columns = [part["doc_id"], part["text_key"], pa.array(nodes, pa.int64()), pa.array(map(len, sets), pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "node", "n_shingles", "prefix"])
 
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
@@ -124,8 +132,8 @@ def nodes_with_partners(documents: DataFrame, frequent: np.ndarray, percent: int
     known = F.broadcast(spark.createDataFrame(pd.DataFrame({"shingle": frequent.view(np.int64)}), "shingle long"))
     prefixes = documents.select("node", F.explode("prefix").alias("shingle"))
 
-    def count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """How many shingles of this partition each node has in common with another node."""
+    def sharing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The nodes that share a shingle of this partition with another node, once for each such shingle."""
         parts = [(b["shingle"].to_numpy(), b["node"].to_numpy()) for b in batches]
         if not parts:
             return
@@ -135,17 +143,16 @@ def nodes_with_partners(documents: DataFrame, frequent: np.ndarray, percent: int
         first = np.concatenate([[True], (shingle[1:] != shingle[:-1]) | (node[1:] != node[:-1])])
         shingle, node = shingle[first], node[first]
         same = shingle[1:] == shingle[:-1]
-        nodes, counts = np.unique(node[np.concatenate([[False], same]) | np.concatenate([same, [False]])], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(counts.astype(np.float64))], ["node", "shared"])
+        yield pa.RecordBatch.from_arrays([pa.array(node[np.concatenate([[False], same]) | np.concatenate([same, [False]])])], ["node"])
 
     # Frequent shingles are shared for certain; the others meet by hash, and none of them is a hot key.
-    rare = prefixes.join(known, "shingle", "left_anti").repartition("shingle").mapInArrow(count_shared, "node long, shared double")
+    rare = prefixes.join(known, "shingle", "left_anti").repartition("shingle").mapInArrow(sharing, "node long")
     often = prefixes.join(known, "shingle", "left_semi").groupBy("node").agg(F.count("*").alias("often"))
-    sizes = documents.where("n_shingles > 0").groupBy("node").agg(F.count("*").alias("copies"), F.first("n_shingles").alias("n"), F.min("text_key").alias("text_key"))
-    shared = F.coalesce("shared", F.lit(0.0)) + F.coalesce(F.col("often") / F.col("copies"), F.lit(0.0))
+    sizes = documents.where("n_shingles > 0").groupBy("node").agg(F.count("prefix").alias("copies"), F.first("n_shingles").alias("n"), F.min("text_key").alias("text_key"))
+    shared = F.coalesce("shared", F.lit(0)) + F.coalesce(F.col("often") / F.col("copies"), F.lit(0.0))
     smallest_partner = F.ceil(F.col("n") * percent / 100)
     return (
-        sizes.join(rare.groupBy("node").agg(F.sum("shared").alias("shared")), "node", "left")
+        sizes.join(rare.groupBy("node").agg(F.count("*").alias("shared")), "node", "left")
         .join(often, "node", "left")
         .where(shared >= 1 + F.floor(smallest_partner / 10))
         .select("node", "text_key")
@@ -189,26 +196,21 @@ def shingle_levels(sets: DataFrame) -> np.ndarray:
     may enlarge clusters but loses no link.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.uint32)
-        for batch in batches:
-            np.add.at(counts, batch["shingles"].flatten().to_numpy() & (COUNTERS - 1), np.uint32(1))
-        for part, values in enumerate(counts.reshape(-1, COUNTERS_TOGETHER)):
-            if values.any():
-                yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([zlib.compress(values.tobytes(), 1)])], ["part", "counts"])
+    def level(count: Column) -> Column:
+        return F.least(F.lit(255), F.floor(6 * F.log2(1 + count)))
 
-    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(COUNTERS_TOGETHER, np.int64))
+    def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        levels, parts = np.full((COUNTERS // COUNTERS_TOGETHER, COUNTERS_TOGETHER), 6, np.uint8), set()
         for batch in batches:
-            for part, counts in zip(batch["part"].to_pylist(), batch["counts"].to_pylist()):
-                sums[part] += np.frombuffer(zlib.decompress(counts), np.uint32)
-        for part, values in sums.items():
-            levels = np.minimum(255, 6 * np.log2(1 + values)).astype(np.uint8)
-            yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([levels.tobytes()])], ["part", "levels"])
-
-    counted = sets.select("shingles").mapInArrow(count, "part long, counts binary")
-    table = np.zeros((COUNTERS // COUNTERS_TOGETHER, COUNTERS_TOGETHER), np.uint8)
-    for row in counted.repartition("part").mapInArrow(total, "part long, levels binary").collect():
+            levels.ravel()[batch["counter"].to_numpy()] = batch["level"].to_numpy()
+            parts.update(np.unique(batch["part"].to_numpy()).tolist())
+        for part in parts:
+            yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([levels[part].tobytes()])], ["part", "levels"])
+
+    counters = sets.select(F.explode("shingles").alias("shingle")).groupBy(F.col("shingle").bitwiseAND(COUNTERS - 1).alias("counter")).count()
+    common = counters.where("count > 1").select("counter", level(F.col("count")).alias("level"), F.floor(F.col("counter") / COUNTERS_TOGETHER).alias("part"))
+    table = np.full((COUNTERS // COUNTERS_TOGETHER, COUNTERS_TOGETHER), 6, np.uint8)  # the level of a single shingle
+    for row in common.repartition("part").mapInArrow(tables, "part long, levels binary").collect():
         table[row["part"]] = np.frombuffer(row["levels"], np.uint8)
     return table.ravel()
 
