@@ -68,12 +68,12 @@ def exact_quantiles(
     """Exact lower quantiles of ``value`` per ``keys`` group.
 
     For each q, the result is the smallest value v with at least q * n
-    values at or below v (NULL and NaN values are skipped).  Copies of a
+    values at or below v (NULLs are skipped, NaN is the largest value).  Copies of a
     value are counted map-side first; distinct values are then split into
     ``slices`` ranges by approximate quantiles, cumulative counts are taken
     per range in parallel and shifted by the counts of the ranges below.
     """
-    vals = long.where(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
+    vals = long.where(F.col(value).isNotNull())
     # Written once: bounds, totals and running counts all start from here.
     counts = materialize(vals.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt")))
     fractions = [i / slices for i in range(1, slices)]

@@ -155,13 +155,9 @@ def run_exploration(spark: SparkSession, data_dir: str, out_root: str) -> DataFr
         "pair_density": X.pair_density(dated, EXPLORE_COLUMNS, PAIR_BINS),
         "yearly_trends": X.trend_by(dated, "year", TREND_METRICS),
         "genre_distributions": external.distribution_by(
-            dated.join(single, "track_id", "inner"), "genre", external.DISTRIBUTION_METRICS
-        ),
-        "anchor_genre_distributions": external.distribution_by(
-            join_tables(labelled.select("track_id", "genre").where(F.col("genre").isNotNull()), dated, ["track_id"]),
-            "genre",
-            external.DISTRIBUTION_METRICS,
+            join_tables(dated, single, ["track_id"]), "genre", external.DISTRIBUTION_METRICS
         ),
+        "anchor_genre_distributions": external.anchor_genre_distributions(dated, anchors),
         "genre_word_counts": tagging.genre_word_counts(labelled),
         "anchor_genre_counts": labelled.groupBy("genre").agg(F.count(F.lit(1)).alias("n")),
     }

@@ -228,6 +228,13 @@ WHERE p.tonality IS NOT NULL GROUP BY ALL
 """
 
 
+def anchor_genre_distributions(dated: DataFrame, anchors: DataFrame) -> DataFrame:
+    """``distribution_by`` anchor genre, every row labelled by its own tags and counted once."""
+    rows = dated.withColumn("tags", L.normalized_tags("artist_terms", 5))
+    labelled = L.anchor_labels(rows, anchors, "tags").where(F.col("genre").isNotNull())
+    return distribution_by(labelled, "genre", DISTRIBUTION_METRICS)
+
+
 def anchor_genre_feature_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread of eight features per anchor-term genre for dated tracks after 1920.
 
@@ -236,9 +243,7 @@ def anchor_genre_feature_distributions(spark: SparkSession, data_dir: str) -> Da
     then n, mean, min, lower median and max per genre and feature.
     """
     dated = C.filter_above(C.prepare_features(read_tracks(spark, data_dir)), "year", 1920)
-    rows = dated.withColumn("tags", L.normalized_tags("artist_terms", 5))
-    labelled = L.anchor_labels(rows, read_anchors(spark, data_dir), "tags").where(F.col("genre").isNotNull())
-    return distribution_by(labelled, "genre", DISTRIBUTION_METRICS)
+    return anchor_genre_distributions(dated, read_anchors(spark, data_dir))
 
 
 ANCHOR_GENRE_FEATURE_DISTRIBUTIONS_SQL = f"""

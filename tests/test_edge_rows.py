@@ -18,6 +18,7 @@ from taglab.operators import profile as P
 from taglab.operators import terms as TM
 from taglab.operators.joins import join_tables
 from taglab.operators.ranking import exact_quantiles, ordinal
+from taglab.plans import external
 from taglab.schema import TRACK_SCHEMA
 
 
@@ -165,9 +166,10 @@ def test_ordinal_and_exact_quantiles_match_brute_force(spark):
     df = spark.createDataFrame(list(zip(groups, values)), "g string, v double")
     got = {r["g"]: (r["p25"], r["p50"], r["p75"]) for r in exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75], ["p25", "p50", "p75"], slices=4).collect()}
     for g in {"g1", "g2", "g3"}:
-        vs = sorted(v for gg, v in zip(groups, values) if gg == g and v is not None and not math.isnan(v))
+        # NaN is the largest value, as in Spark's order.
+        vs = sorted((v for gg, v in zip(groups, values) if gg == g and v is not None), key=lambda v: (math.isnan(v), v))
         want = tuple(next(v for i, v in enumerate(vs) if i + 1 >= q * len(vs)) for q in (0.25, 0.5, 0.75))
-        assert got[g] == want
+        assert got[g] == pytest.approx(want, abs=0, rel=0, nan_ok=True)
     words = spark.createDataFrame([(g, f"w{i}", i % 7) for i, g in enumerate(groups)], "g string, w string, n int")
     ranked = ordinal(words, ["g"], [F.col("n").desc(), F.col("w").asc()], out="pos", num_slices=5).collect()
     for g in {"g1", "g2", "g3"}:
@@ -196,3 +198,17 @@ def test_join_tables_suffixes_shared_columns(spark):
     out = join_tables(left, right, ["track_id"])
     assert sorted(out.columns) == ["genre", "tempo_x", "tempo_y", "track_id", "year"]
     assert sorted((r["tempo_x"], r["tempo_y"]) for r in out.collect()) == [(1.0, 3.0), (1.0, 4.0)]
+
+
+def test_summary_treats_nan_alike_in_all_figures(spark):
+    rows = [(1.0, math.nan), (2.0, math.nan), (math.nan, math.nan), (math.nan, None), (None, None)]
+    got = {r["column"]: r for r in P.summarize(spark.createDataFrame(rows, "a double, b double"), ["a", "b"]).collect()}
+    assert (got["a"]["n"], got["a"]["p25"], got["a"]["p50"]) == (4, 1.0, 2.0) and math.isnan(got["a"]["p75"])
+    assert got["b"]["n"] == 3 and all(math.isnan(got["b"][p]) for p in ("p25", "p50", "p75"))
+
+
+def test_a_repeated_track_counts_once_for_each_row(spark):
+    columns = ", ".join(f"{float(2000 + i)}D AS {m}" for i, m in enumerate(external.DISTRIBUTION_METRICS))
+    dated = spark.sql(f"SELECT 'T' AS track_id, array('rock') AS artist_terms, {columns} FROM range(3)")
+    anchors = spark.createDataFrame([("rock", "rock", 1.0)], "genre string, term string, weight double")
+    assert {r["n"] for r in external.anchor_genre_distributions(dated, anchors).collect()} == {3}
