@@ -7,9 +7,10 @@ next-word distribution is smoothed with that of the next shorter state, down to
 the root, which knows every word of the training texts and one unknown word.
 
 A sequence belongs to the tree from a fixed count on, so the tree grows with the
-texts and no task holds all of it.  Sequences are 64-bit hashes.  Each block of
-documents lists those it has; they are summed in ranges of hashes, and each block
-gets back the counts and states of its own.
+texts and no task holds all of it.  Words are 64-bit hashes; those of longer
+sequences have as many bits as keep collisions equally rare at every size.  Each
+block of documents lists those it has; they are summed in ranges of hashes, and
+each block gets back the counts and states of its own.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -30,17 +32,19 @@ LEAST_COUNT = 4  # of a sequence of two words or more in the tree
 CONTEXT = 3  # longest context in words
 DIVERGENCE = 12.0  # log-likelihood that a state must gain over its suffix
 DISCOUNT = 0.5
+SPARE_BITS = 16  # a sequence shares its hash with another one with a chance of at most 1 in 2^16
 LEAST_RANGES = 24
 _SUMS = ("total", "listed", "entries", "gain", "share")
 
 
 def planes(values: np.ndarray) -> bytes:
-    """The bytes of 64-bit numbers, all first bytes first: small numbers then compress well."""
-    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Numbers compressed with all their first bytes first, which suits small ones."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
 
 
 def from_planes(data: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
+    planed = np.frombuffer(zstandard.decompress(data), np.uint8)
+    return np.ascontiguousarray(planed.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 def packed(keys: np.ndarray) -> bytes:
@@ -75,7 +79,7 @@ def encoded_blocks(docs: DataFrame, learn: Column) -> DataFrame:
         def block() -> pa.RecordBatch:
             lengths = np.array([len(p) for p in parts])
             words = np.fromiter(map(xxh3_64_intdigest, places), np.uint64, len(places))
-            row = {"ids": ids, "learn": learns, "ends": np.cumsum(lengths).tolist(), "tokens": np.concatenate(parts).tobytes(), "words": words.tobytes(), "learned": int(lengths[learns].sum())}
+            row = {"ids": ids, "learn": learns, "ends": np.cumsum(lengths).tolist(), "tokens": planes(np.concatenate(parts)), "words": words.tobytes(), "learned": int(lengths[learns].sum())}
             return pa.RecordBatch.from_pylist([row], schema)
 
         for batch in batches:
@@ -100,9 +104,18 @@ def encoded_blocks(docs: DataFrame, learn: Column) -> DataFrame:
     return written(blocks.withColumn("block", F.monotonically_increasing_id()), "token-blocks")
 
 
-def sequence_keys(row: dict) -> Iterator[np.ndarray]:
-    """Hashes of the last 1, 2, ... CONTEXT + 1 words up to each token of a block; 0 where the text has fewer."""
-    words = np.frombuffer(row["words"], np.uint64)[np.frombuffer(row["tokens"], np.int32)]
+def hash_bits(tokens: int) -> int:
+    """Length of the hashes of all sequences of two words or more in texts of so many tokens."""
+    return min(64, (CONTEXT * max(tokens, 1)).bit_length() + SPARE_BITS)
+
+
+def sequence_keys(row: dict, bits: int) -> Iterator[np.ndarray]:
+    """Hashes of the last 1, 2, ... CONTEXT + 1 words up to each token of a block; 0 where the text has fewer.
+
+    Those of two words or more keep their first ``bits`` bits.
+    """
+    words = np.frombuffer(row["words"], np.uint64)[from_planes(row["tokens"], np.int32)]
+    rest = np.uint64(64 - bits)
     lengths = np.diff(row["ends"], prepend=0)
     place = np.arange(len(words)) - np.repeat(np.array(row["ends"]) - lengths, lengths)
     key = words
@@ -111,10 +124,10 @@ def sequence_keys(row: dict) -> Iterator[np.ndarray]:
         before = np.concatenate([np.zeros(1, np.uint64), key[:-1]])
         mixed = (before ^ before >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15) + words
         key = np.where(place >= n, (mixed ^ mixed >> np.uint64(33)) * np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0))
-        yield key
+        yield key >> rest << rest
 
 
-def sequence_counts(blocks: DataFrame, ranges: int) -> DataFrame:
+def sequence_counts(blocks: DataFrame, ranges: int, bits: int) -> DataFrame:
     """For each block, its words and frequent sequences with their counts in all texts to learn from.
 
     ``first`` marks one block for each sequence; ``known`` and ``once`` count the
@@ -125,7 +138,7 @@ def sequence_counts(blocks: DataFrame, ranges: int) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 use = np.repeat(np.array(row["learn"]), np.diff(row["ends"], prepend=0))
-                for order, key in enumerate(sequence_keys(row)):
+                for order, key in enumerate(sequence_keys(row, bits)):
                     keys = np.unique(key[key > 0])
                     own, n = np.unique(key[use & (key > 0)], return_counts=True)
                     counts = np.zeros(len(keys), np.int64)
@@ -154,10 +167,10 @@ def sequence_counts(blocks: DataFrame, ranges: int) -> DataFrame:
     return written(rows.groupBy("part").applyInArrow(summed, "part int, block long, keys binary, n binary, first binary, known long, once long"), "sequence-counts")
 
 
-def looked_up(row: dict, counted: pa.Table, ranges: int, column: str, kind: type) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def looked_up(row: dict, counted: pa.Table, ranges: int, bits: int, column: str, kind: type) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """For each order: the tokens' keys, their places in the block's counted sequences (-1 if not there), their counts and ``column``."""
     found = sorted(counted.select(["part", "keys", "n", column]).to_pylist(), key=lambda r: r["part"])
-    for order, key in enumerate(sequence_keys(row)):
+    for order, key in enumerate(sequence_keys(row, bits)):
         own = [r for r in found if r["part"] // ranges == order]
         keys = joined([unpacked(r["keys"]) for r in own], np.uint64)
         if not len(keys):
@@ -180,7 +193,7 @@ def tested(total: np.ndarray, listed: np.ndarray, entries: np.ndarray, gain: np.
     return gain >= DIVERGENCE, np.clip((rest + DISCOUNT * entries) / total, 1e-9, 1)
 
 
-def grow_tree(blocks: DataFrame, counts: DataFrame, tokens: int, ranges: int) -> DataFrame:
+def grow_tree(blocks: DataFrame, counts: DataFrame, tokens: int, ranges: int, bits: int) -> DataFrame:
     """The counted sequences of each block with ``backoff``, which is 0 for those that are no states.
 
     States are the contexts whose next words diverge from those of the next
@@ -189,7 +202,7 @@ def grow_tree(blocks: DataFrame, counts: DataFrame, tokens: int, ranges: int) ->
 
     def followers(block: pa.Table, counted: pa.Table) -> pa.Table:
         rows, seen = [], []
-        for order, (key, at, n, first) in enumerate(looked_up(block.to_pylist()[0], counted, ranges, "first", np.bool_)):
+        for order, (key, at, n, first) in enumerate(looked_up(block.to_pylist()[0], counted, ranges, bits, "first", np.bool_)):
             if order:
                 one = np.full(at.max(initial=-1) + 1, -1)
                 own = np.flatnonzero(first)
@@ -202,7 +215,7 @@ def grow_tree(blocks: DataFrame, counts: DataFrame, tokens: int, ranges: int) ->
                 sums = [total[some].astype(np.float64), add(n[one]), add(np.ones(len(one))), add(n[one] * np.log(n[one] / total / share)), add(share)]
                 shorter = [s[0][one - 1][some] for s in seen[:-1]]
                 for part, here in pieces(keys, order - 1, ranges):
-                    rows.append({"part": part, "keys": packed(keys[here]), "shorter": [s[here].tobytes() for s in shorter]} | {k: planes(s[here].astype(np.int64)) if k in _SUMS[:3] else s[here].tobytes() for k, s in zip(_SUMS, sums)})
+                    rows.append({"part": part, "keys": packed(keys[here]), "shorter": [planes(s[here]) for s in shorter]} | {k: planes(s[here].astype(np.int64)) if k in _SUMS[:3] else s[here].tobytes() for k, s in zip(_SUMS, sums)})
             seen.append((key, n))
         return pa.Table.from_pylist(rows, pa.schema({"part": pa.int32(), "keys": pa.binary(), "shorter": pa.list_(pa.binary())} | {k: pa.binary() for k in _SUMS}))
 
@@ -213,7 +226,7 @@ def grow_tree(blocks: DataFrame, counts: DataFrame, tokens: int, ranges: int) ->
         kept, backoff = tested(values[0][some], *(np.bincount(of, v) for v in values[1:]))
         rows = [{"part": found[0]["part"], "keys": packed(keys), "backoff": backoff.astype(np.float32).tobytes()}]
         order = found[0]["part"] // ranges
-        for n, needed in enumerate([*(np.concatenate([np.frombuffer(r["shorter"][k], np.uint64) for r in found])[some] for k in range(order)), keys]):
+        for n, needed in enumerate([*(np.concatenate([from_planes(r["shorter"][k], np.uint64) for r in found])[some] for k in range(order)), keys]):
             needed = np.unique(needed[kept])
             rows += [{"part": part, "keys": packed(needed[here]), "backoff": None} for part, here in pieces(needed, n, ranges)]
         return pa.Table.from_pylist(rows, pa.schema({"part": pa.int32(), "keys": pa.binary(), "backoff": pa.binary()}))
@@ -257,11 +270,11 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     unknown word beside those of the training texts.
     """
     blocks = encoded_blocks(docs, learn)
-    total = blocks.agg(F.sum("learned")).first()[0] or 0
-    ranges = max(LEAST_RANGES, total // BLOCK_TOKENS)
-    counts = sequence_counts(blocks, ranges)
+    total, tokens = (x or 0 for x in blocks.agg(F.sum("learned"), F.sum(F.element_at("ends", -1))).first())
+    ranges, bits = max(LEAST_RANGES, total // BLOCK_TOKENS), hash_bits(tokens)
+    counts = sequence_counts(blocks, ranges, bits)
     known, once = (x or 0 for x in counts.agg(F.sum("known"), F.sum("once")).first())
-    tree = grow_tree(blocks, counts, total, ranges)
+    tree = grow_tree(blocks, counts, total, ranges, bits)
     # Words seen once tell how often a new one comes; that mass is taken evenly from all known words.
     discount = 0.9 * max(once, 1) / max(known, 1)
 
@@ -269,7 +282,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
         row = block.to_pylist()[0]
         lengths = np.diff(row["ends"], prepend=0)
         starts = np.array(row["ends"]) - lengths
-        for order, (key, _, n, backoff) in enumerate(looked_up(row, counted, ranges, "backoff", np.float32)):
+        for order, (key, _, n, backoff) in enumerate(looked_up(row, counted, ranges, bits, "backoff", np.float32)):
             if order == 0:
                 seen, base = n > 0, np.log10((n + 1) / (total + known + 1))
                 p = np.where(seen, (n - discount) / max(total, 1), discount * known / total if total else 1.0)
