@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from taglab.schema import TRACK_COLUMNS, prepared_columns
 from taglab.session import broadcast_if_small, materialize, run_folder
 from taglab.sources import read_tracks, table_path, write_table
 from taglab.sources import song_files as SF
-from taglab.sources.library import Library, create_library
+from taglab.sources.library import Change, Library, create_library
 
 
 def read_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,9 +122,10 @@ def create_track_library(tracks: DataFrame, root: str, features: bool = True, bu
     return create_library(tracks.sparkSession, root, tables, buckets)
 
 
-def merge_delivery(library: Library, files: DataFrame) -> bool:
+def merge_delivery(library: Library, files: DataFrame, also: Callable[[Change], None] | None = None) -> bool:
     """Merge the newest versions of a delivery into the track table and the feature tables that the library has.
 
+    ``also`` may bring further tables up to date within the same change.
     Returns whether anything changed.
     """
     versions = MG.newer_versions(library, SF.good_rows(SF.decode_song_files(files), keep=("path", "modification_time")))
@@ -131,6 +133,8 @@ def merge_delivery(library: Library, files: DataFrame) -> bool:
         return False
     change = library.change()
     MG.merge_versions(change, versions, {n: derive for n, derive in FEATURE_TABLES.items() if n in change.before})
+    if also:
+        also(change)
     change.commit()
     return True
 
