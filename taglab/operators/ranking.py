@@ -57,25 +57,14 @@ def ordinal(
     )
 
 
-def exact_quantiles(
-    long: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    quantiles: Sequence[float],
-    names: Sequence[str],
-    slices: int = 64,
-) -> DataFrame:
-    """Exact lower quantiles of ``value`` per ``keys`` group.
+def running_sums(counts: DataFrame, keys: Sequence[str], value: str, sums: Sequence[str], slices: int = 64) -> DataFrame:
+    """Add ``<s>_run`` and ``<s>_total`` for each column s of ``sums``: its sum up to the row's value, and in the whole group.
 
-    For each q, the result is the smallest value v with at least q * n
-    values at or below v (NULLs are skipped, NaN is the largest value).  Copies of a
-    value are counted map-side first; distinct values are then split into
-    ``slices`` ranges by approximate quantiles, cumulative counts are taken
-    per range in parallel and shifted by the counts of the ranges below.
+    ``counts`` has one row per ``keys`` group and distinct value, and should be
+    cheap to read twice.  Values are split into ``slices`` ranges by approximate
+    quantiles; sums run inside each range in parallel and are shifted by those
+    of the ranges below.
     """
-    vals = long.where(F.col(value).isNotNull())
-    # Written once: bounds, totals and running counts all start from here.
-    counts = materialize(vals.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt")))
     fractions = [i / slices for i in range(1, slices)]
     bounds = counts.groupBy(*keys).agg(
         F.percentile_approx(value, fractions, 10000).alias("_bounds"),
@@ -84,21 +73,43 @@ def exact_quantiles(
     sliced = counts.join(bounds, list(keys), "inner").withColumn(
         "_slice", F.size(F.filter("_bounds", lambda b: b < F.col(value)))
     ).drop("_bounds")
-    totals = sliced.groupBy(*keys, "_slice").agg(F.sum("_cnt").alias("_scnt"))
+    totals = sliced.groupBy(*keys, "_slice").agg(*[F.sum(s).alias(s) for s in sums])
     below = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*keys)
     totals = totals.select(
         *keys,
         "_slice",
-        F.coalesce(F.sum("_scnt").over(below), F.lit(0)).alias("_offset"),
-        F.sum("_scnt").over(whole).alias("_n"),
+        *[F.coalesce(F.sum(s).over(below), F.lit(0)).alias(f"{s}_below") for s in sums],
+        *[F.sum(s).over(whole).alias(f"{s}_total") for s in sums],
     )
     totals = broadcast_if_small(totals)
     running = Window.partitionBy(*keys, "_slice").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    cum = sliced.withColumn("_run", F.sum("_cnt").over(running)).join(totals, [*keys, "_slice"], "inner")
-    cum = cum.withColumn("_cum", F.col("_run") + F.col("_offset"))
+    inside = sliced.withColumns({f"{s}_run": F.sum(s).over(running) for s in sums}).join(totals, [*keys, "_slice"], "inner")
+    shifted = inside.withColumns({f"{s}_run": F.col(f"{s}_run") + F.col(f"{s}_below") for s in sums})
+    return shifted.drop("_slice", *[f"{s}_below" for s in sums])
+
+
+def exact_quantiles(
+    long: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    quantiles: Sequence[float],
+    names: Sequence[str],
+    slices: int = 64,
+) -> DataFrame:
+    """Exact lower quantiles of ``value`` per ``keys`` group.
+
+    For each q, the result is the smallest value v with at least q * n
+    values at or below v (NULLs are skipped, NaN is the largest value).  Copies of a
+    value are counted map-side first, then summed up in ``slices`` ranges
+    (``running_sums``).
+    """
+    vals = long.where(F.col(value).isNotNull())
+    # Written once: bounds, totals and running counts all start from here.
+    counts = materialize(vals.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt")))
+    cum = running_sums(counts, keys, value, ["_cnt"], slices)
     aggs = [
-        F.min(F.when(F.col("_cum") >= F.lit(float(q)) * F.col("_n"), F.col(value))).alias(name)
+        F.min(F.when(F.col("_cnt_run") >= F.lit(float(q)) * F.col("_cnt_total"), F.col(value))).alias(name)
         for q, name in zip(quantiles, names)
     ]
     return cum.groupBy(*keys).agg(*aggs)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taglab.operators import clean as C
@@ -146,6 +146,34 @@ def upsert_song_files_into_tracks(spark: SparkSession, data_dir: str) -> DataFra
     return library.read(MG.TRACKS).select(*TRACK_COLUMNS)
 
 
+def track_versions(tracks: DataFrame, good: DataFrame) -> DataFrame:
+    """Every version of each track with its period of validity: path, valid_from and valid_to beside the track columns.
+
+    Rows of ``tracks`` hold from the start (valid_from NULL), a delivered file
+    from its modification time, each until the track's next version.  Of files
+    with the same track and time, the one with the greatest path counts.  The
+    rows valid at a time are the track table after all deliveries up to then.
+    """
+    moment = ["track_id", "valid_from"]
+    row = F.struct(*[c for c in TRACK_COLUMNS if c != "track_id"], "path")
+    files = good.where(F.col("track_id").isNotNull()).withColumnRenamed("modification_time", "valid_from")
+    files = materialize(files.groupBy(*moment).agg(F.max_by(row, "path").alias("_row")))
+    # Only keys and times are put in order, not whole rows.
+    following = F.lead("valid_from").over(Window.partitionBy("track_id").orderBy("valid_from"))
+    periods = files.select(*moment, following.alias("valid_to"))
+    delivered = files.join(periods, moment).select(*moment, "valid_to", "_row.*")
+    first = files.groupBy("track_id").agg(F.min("valid_from").alias("valid_to"))
+    before = tracks.select(*TRACK_COLUMNS).join(first, "track_id", "left")
+    before = before.withColumns({"path": F.lit(None).cast("string"), "valid_from": F.lit(None).cast("timestamp")})
+    return before.unionByName(delivered).select(*TRACK_COLUMNS, "path", "valid_from", "valid_to")
+
+
+def track_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All versions of all tracks, from which the track table at any past time can be restored."""
+    good = SF.good_rows(decoded_delivery(spark, data_dir), keep=("path", "modification_time"))
+    return track_versions(read_tracks(spark, data_dir), good)
+
+
 def refresh_features_after_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated feature table brought up to date after merging the delivery into the track table."""
     library = create_track_library(read_tracks(spark, data_dir), run_folder(spark, "library"))

@@ -169,3 +169,15 @@ def test_delivery_report_matches_plain_counts(spark, request, tables):
         assert (g["n_files"], g["bytes"], g["n_song_files"], g["n_good"]) == (n, size, songs, good)
         assert g["n_bad"] == songs - good
         assert (g["n_new"], g["n_known"]) == (new, known_n)
+
+
+def test_history_restores_the_track_table_of_any_time(spark, sf001):
+    history = D.track_history(spark, sf001).cache()
+    files = D.read_delivery(spark, sf001)
+    times = sorted(r[0] for r in history.where("path IS NOT NULL").select("valid_from").distinct().collect())
+    for time in (times[len(times) // 2], times[-1]):
+        library = D.create_track_library(D.read_tracks(spark, sf001), run_folder(spark, "library"), features=False)
+        D.merge_delivery(library, files.where(F.col("modification_time") <= F.lit(time)))
+        started = F.col("valid_from").isNull() | (F.col("valid_from") <= F.lit(time))
+        then = history.where(started & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(time))))
+        assert normalized(then.select(*TRACK_COLUMNS).collect()) == normalized(library.read(MG.TRACKS).select(*TRACK_COLUMNS).collect())
