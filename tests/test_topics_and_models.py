@@ -5,12 +5,13 @@ from __future__ import annotations
 from dataclasses import replace
 
 import pytest
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from taglab.operators import models as M
+from taglab.operators import trees
 from taglab.plans import delivery, topics, training
 from taglab.plans.external import read_labels
 from taglab.plans.tagging import read_anchors
@@ -131,3 +132,37 @@ def test_converged_fits_share_scores_with_higher_caps(spark):
     together = M.fold_scores(train, estimator, grid, evaluator, 2)
     alone = [M.fold_scores(train, estimator, [setting], evaluator, 2)[:, 0] for setting in grid]
     assert together.T.tolist() == [a.tolist() for a in alone]
+
+
+@pytest.fixture(scope="module")
+def tree_rows(spark):
+    points = [(Vectors.dense(i * 37 % 101 / 7, i * 11 % 13, i % 2, 5.0), float((i * 37 % 101 > 50) + (i % 13 > 7)), i % 3) for i in range(300)]
+    return spark.createDataFrame(points, ["features", "label", "fold"]).persist()
+
+
+def test_trees_grown_together_score_like_single_fits(spark, tree_rows):
+    settings = [(d, m) for d in (1, 3, 6) for m in (2, 20)]
+    estimator = DecisionTreeClassifier(maxBins=40, seed=11)
+    grid = [{estimator.maxDepth: d, estimator.minInstancesPerNode: m} for d, m in settings]
+    single = M.fold_scores(tree_rows, estimator, grid, MulticlassClassificationEvaluator(metricName="f1"), 4)
+    assert trees.tree_scores(tree_rows, 4, 3, 40, settings) == pytest.approx(single)
+
+
+def test_large_nodes_are_split_like_small_ones(tree_rows):
+    in_one_task, spread = (trees.setting_counts(tree_rows, 4, 3, 40, [1, 3, 6], [2, 20], n) for n in (1000, 50))
+
+    def summed(cells):
+        sums = {}
+        for *key, n in cells:
+            sums[tuple(key)] = sums.get(tuple(key), 0) + n
+        return sums
+
+    assert summed(in_one_task) == summed(spread)
+
+
+def test_tuning_a_tree_fits_it_once(tree_rows, monkeypatch):
+    fits, fit = [], DecisionTreeClassifier.fit
+    monkeypatch.setattr(DecisionTreeClassifier, "fit", lambda self, *args: fits.append(args) or fit(self, *args))
+    ts = M.TrainingSet(tree_rows.withColumn("split", F.lit("train")), None, None, n_features=4, n_classes=3, max_bins=40)
+    result = M.cross_validate(ts, training.tree_spec(), parallelism=4)
+    assert len(result.scores) == 9 and len(fits) == 1
