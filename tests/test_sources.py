@@ -86,7 +86,8 @@ def test_label_file_round_trip(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="labels-test-"), "labels")
     labels = spark.createDataFrame([("TR1", "rock"), ("TR2", " Hip Hop "), ("TR3", None)], "track_id string, genre string")
     write_label_file(labels, path)
-    back = read_label_file(spark, path)
+    back, rejected = read_label_file(spark, path)
+    assert rejected.isEmpty()
     assert sorted(back.columns) == ["genre", "track_id"]
     assert sorted((r["track_id"], r["genre"]) for r in back.collect()) == [("TR1", "rock"), ("TR2", " Hip Hop "), ("TR3", None)]
 
