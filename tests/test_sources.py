@@ -6,6 +6,7 @@ import json
 import os
 import tempfile
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -65,6 +66,15 @@ def test_scan_and_ingest_nested_folder(spark):
     assert good.columns == TRACK_COLUMNS
 
 
+def test_files_of_a_large_batch_are_decoded_a_few_at_a_time():
+    n = 2 * SF.FILES_TOGETHER + 1
+    content = json.dumps(_song("TR1", 1999, 120.5)).encode()
+    batch = pa.table({"path": [f"{i}.json" for i in range(n)], "modification_time": [None] * n, "length": [len(content)] * n, "content": [content] * n})
+    decoded = list(SF._batch_decoder(SF.decode_song, TRACK_SCHEMA)(iter(batch.to_batches())))
+    assert max(len(part) for part in decoded) == SF.FILES_TOGETHER
+    assert [p for part in decoded for p in part["path"].to_pylist()] == batch["path"].to_pylist()
+
+
 def test_conform_schema_binds_by_name(spark):
     df = spark.createDataFrame([("TR1", "7", 1.5)], "track_id string, key string, tempo double")
     out = conform_schema(df, TRACK_SCHEMA)
