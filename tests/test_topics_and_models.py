@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+import numpy as np
 import pytest
-from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from taglab.operators import forests, trees
 from taglab.operators import models as M
-from taglab.operators import trees
 from taglab.plans import delivery, topics, training
 from taglab.plans.external import read_labels
 from taglab.plans.tagging import read_anchors
@@ -166,3 +167,20 @@ def test_tuning_a_tree_fits_it_once(tree_rows, monkeypatch):
     ts = M.TrainingSet(tree_rows.withColumn("split", F.lit("train")), None, None, n_features=4, n_classes=3, max_bins=40)
     result = M.cross_validate(ts, training.tree_spec(), parallelism=4)
     assert len(result.scores) == 9 and len(fits) == 1
+
+
+def test_a_forest_cut_off_predicts_like_a_shallower_fit(spark, tree_rows):
+    estimator, rows = RandomForestClassifier(numTrees=5, seed=13), np.array([r["features"].toArray() for r in tree_rows.collect()])
+    forest = forests.read_forest(spark, estimator.fit(tree_rows, {estimator.maxDepth: 7}))
+    for depth in (1, 3, 7):
+        fitted = estimator.fit(tree_rows, {estimator.maxDepth: depth}).transform(tree_rows)
+        assert forest.predictions(rows, depth)[:, -1].tolist() == [r["prediction"] for r in fitted.collect()]
+
+
+def test_tuning_a_forest_fits_it_once_for_each_fold(tree_rows, monkeypatch):
+    fits, fit = [], RandomForestClassifier.fit
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda self, *args: fits.append(args) or fit(self, *args))
+    ts = M.TrainingSet(tree_rows.withColumn("split", F.lit("train")), None, None, n_features=4, n_classes=3, max_bins=40)
+    result = M.cross_validate(ts, training.forest_spec(), parallelism=4)
+    assert len(result.scores) == 9 and len(fits) == 3 + 1
+    assert all(0.5 < mean <= 1 for _, mean, _ in result.scores)
