@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import glob
 import json
 import os
 import tempfile
+import time
 
 import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from taglab.operators import profile as P
 from taglab.operators import terms as TM
@@ -92,6 +95,20 @@ def test_table_sink_refuses_existing_path(spark):
     assert [r["x"] for r in spark.read.parquet(path).collect()] == [1]
 
 
+def test_a_written_table_leaves_no_shuffle_files(spark):
+    def shuffled() -> set[str]:
+        return set(glob.glob(os.path.join(tempfile.gettempdir(), "blockmgr-*", "*", "shuffle_*")))
+
+    before, sums = shuffled(), spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    sums.collect()
+    usual = shuffled() - before
+    write_table(sums, os.path.join(tempfile.mkdtemp(prefix="sink-test-"), "t"))
+    until = time.time() + 10
+    while shuffled() - before - usual and time.time() < until:
+        time.sleep(0.1)
+    assert usual and not shuffled() - before - usual
+
+
 def test_label_file_round_trip(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="labels-test-"), "labels")
     labels = spark.createDataFrame([("TR1", "rock"), ("TR2", " Hip Hop "), ("TR3", None)], "track_id string, genre string")
